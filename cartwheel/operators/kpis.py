@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import month_of, money_or_zero, quarter_of, ratio
 from cartwheel.operators.calendar import period_calendar
+from cartwheel.operators.marts import SALES_SUMMARY_SQL
 from cartwheel.operators.ordered import count_before, running_total
 
-REVENUE = F.sum("total_value").cast("decimal(38,2)")
+
+
+def revenue_sum():
+    """Sum of non-null line values, as ``decimal(38,2)``; null when there are none."""
+    return F.sum("total_value").cast("decimal(38,2)")
 
 
 def filter_period(sales: DataFrame, start: str = "2025-09-01 00:00:00",
@@ -37,19 +42,19 @@ def filter_period(sales: DataFrame, start: str = "2025-09-01 00:00:00",
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
-    return sales.agg(money_or_zero(REVENUE).alias("revenue"))
+    return sales.agg(money_or_zero(revenue_sum()).alias("revenue"))
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:
     """Revenue, distinct orders and revenue per order."""
     return sales.agg(
-        money_or_zero(REVENUE).alias("revenue"),
+        money_or_zero(revenue_sum()).alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
     ).withColumn("average_ticket", ratio("revenue", "orders"))
 
 
 def _period_revenue(sales: DataFrame, period, name: str, step: str) -> DataFrame:
-    by_period = sales.groupBy(period.alias(name)).agg(REVENUE.alias("revenue"))
+    by_period = sales.groupBy(period.alias(name)).agg(revenue_sum().alias("revenue"))
     calendar = period_calendar(by_period, name, name, step)
     return calendar.join(by_period, name, "left").select(name, money_or_zero(F.col("revenue")).alias("revenue"))
 
@@ -78,7 +83,7 @@ def quarterly_growth(sales: DataFrame) -> DataFrame:
 def category_performance(sales: DataFrame) -> DataFrame:
     """Revenue, units, distinct orders and revenue share per category as stored."""
     per = sales.groupBy("category").agg(
-        money_or_zero(REVENUE).alias("revenue"),
+        money_or_zero(revenue_sum()).alias("revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.countDistinct("order_id").alias("orders"),
     )
@@ -148,7 +153,7 @@ def customer_churn(sales: DataFrame) -> DataFrame:
 def customer_value(sales: DataFrame) -> DataFrame:
     """Historical value per buying customer."""
     return sales.groupBy("customer_id").agg(
-        money_or_zero(REVENUE).alias("revenue"),
+        money_or_zero(revenue_sum()).alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
@@ -167,13 +172,13 @@ def _top_n(ranked: DataFrame, order_cols: list, n: int) -> DataFrame:
 
 
 def top_spenders(sales: DataFrame, n: int = 10) -> DataFrame:
-    per = sales.groupBy("customer_id", "customer_name").agg(REVENUE.alias("total_spent"))
+    per = sales.groupBy("customer_id", "customer_name").agg(revenue_sum().alias("total_spent"))
     order = [F.col("total_spent").desc_nulls_first(), F.col("customer_id").asc(), F.col("customer_name").asc()]
     return _top_n(per, order, n).select("rank", "customer_id", "customer_name", "total_spent")
 
 
 def top_products_by_revenue(sales: DataFrame, n: int = 10) -> DataFrame:
-    per = sales.groupBy("products_id", "product_name").agg(REVENUE.alias("revenue"))
+    per = sales.groupBy("products_id", "product_name").agg(revenue_sum().alias("revenue"))
     order = [F.col("revenue").desc_nulls_first(), F.col("products_id").asc(), F.col("product_name").asc()]
     return _top_n(per, order, n).select("rank", "products_id", "product_name", "revenue")
 
@@ -185,10 +190,10 @@ def abc_classification(sales: DataFrame, a: float = 0.80, b: float = 0.95) -> Da
     when below ``b``, else 'C'. Shares are compared exactly, in decimals:
     ``before < a * total``.
     """
-    per = sales.groupBy("products_id").agg(money_or_zero(REVENUE).alias("revenue"))
+    per = sales.groupBy("products_id").agg(money_or_zero(revenue_sum()).alias("revenue"))
     order = [F.col("revenue").desc(), F.col("products_id").asc()]
     cum = running_total(per, order, "revenue", "_through")
-    with_total = cum.withColumn("_total", sales.agg(money_or_zero(REVENUE)).scalar())
+    with_total = cum.withColumn("_total", sales.agg(money_or_zero(revenue_sum())).scalar())
     before = F.col("_through") - F.col("revenue")
     a_lit = F.lit(str(a)).cast("decimal(10,6)")
     b_lit = F.lit(str(b)).cast("decimal(10,6)")
@@ -206,7 +211,7 @@ def abc_classification(sales: DataFrame, a: float = 0.80, b: float = 0.95) -> Da
 
 
 def category_trend(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(month_of("order_date").alias("month"), "category").agg(REVENUE.alias("revenue"))
+    return sales.groupBy(month_of("order_date").alias("month"), "category").agg(revenue_sum().alias("revenue"))
 
 
 def items_sold(sales: DataFrame) -> DataFrame:
@@ -219,7 +224,7 @@ def items_sold(sales: DataFrame) -> DataFrame:
 def monthly_kpis(sales: DataFrame) -> DataFrame:
     """One dashboard row per month on the gap-free calendar."""
     per = sales.groupBy(month_of("order_date").alias("month")).agg(
-        REVENUE.alias("revenue"),
+        revenue_sum().alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
         F.sum("quantity").alias("units"),
     )
@@ -264,7 +269,7 @@ def rfm_segments(sales: DataFrame) -> DataFrame:
     per = sales.groupBy("customer_id").agg(
         F.to_date(F.max("order_date")).alias("_last"),
         F.countDistinct("order_id").alias("frequency"),
-        money_or_zero(REVENUE).alias("monetary"),
+        money_or_zero(revenue_sum()).alias("monetary"),
     ).select("customer_id", F.datediff(ref, "_last").alias("recency_days"), "frequency", "monetary")
     n = sales.agg(F.countDistinct("customer_id")).scalar()
     ranked = count_before(per, "frequency", "_f_below")
@@ -279,3 +284,151 @@ def rfm_segments(sales: DataFrame) -> DataFrame:
         score("_r_above").alias("r_score"), score("_f_below").alias("f_score"), score("_m_below").alias("m_score"),
     )
     return out.withColumn("segment", F.concat_ws("", "r_score", "f_score", "m_score"))
+
+
+# Reference SQL (DuckDB) over the warehouse tables, used by the tests.
+
+
+
+_SALES = f"sales AS ({SALES_SUMMARY_SQL})"
+_MONTHS = """cal AS (
+  SELECT gs::DATE AS month
+  FROM generate_series(
+    (SELECT date_trunc('month', MIN(order_date)) FROM sales),
+    (SELECT date_trunc('month', MAX(order_date)) FROM sales),
+    INTERVAL 1 MONTH) t(gs))"""
+_RETENTION = f"""WITH {_SALES}, {_MONTHS},
+act AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM sales),
+a AS (SELECT month, COUNT(*) AS active FROM act GROUP BY 1),
+r AS (SELECT a1.month, COUNT(*) AS retained FROM act a1 JOIN act a0
+      ON a1.customer_id = a0.customer_id AND a0.month = (a1.month - INTERVAL 1 MONTH)::DATE GROUP BY 1),
+s AS (SELECT cal.month, COALESCE(a.active, 0) AS active, COALESCE(r.retained, 0) AS retained
+      FROM cal LEFT JOIN a USING (month) LEFT JOIN r USING (month)),
+s2 AS (SELECT month, active, COALESCE(LAG(active) OVER (ORDER BY month), 0) AS previous_active, retained FROM s)"""
+
+SALES_IN_PERIOD_SQL = f"""WITH {_SALES}
+SELECT * FROM sales
+WHERE order_date >= TIMESTAMP '2025-09-01 00:00:00' AND order_date < TIMESTAMP '2026-01-01 00:00:00'"""
+
+TOTAL_REVENUE_SQL = f"WITH {_SALES} SELECT COALESCE(SUM(total_value), 0) AS revenue FROM sales"
+
+AVERAGE_TICKET_SQL = f"""WITH {_SALES}
+SELECT COALESCE(SUM(total_value), 0) AS revenue, COUNT(DISTINCT order_id) AS orders,
+       CASE WHEN COUNT(DISTINCT order_id) > 0
+            THEN COALESCE(SUM(total_value), 0)::DOUBLE / COUNT(DISTINCT order_id) END AS average_ticket
+FROM sales"""
+
+
+def _growth_sql(unit: str, step: str) -> str:
+    return f"""WITH {_SALES},
+m AS (SELECT date_trunc('{unit}', order_date)::DATE AS {unit}, SUM(total_value) AS revenue FROM sales GROUP BY 1),
+cal AS (SELECT gs::DATE AS {unit} FROM generate_series(
+    (SELECT MIN({unit}) FROM m)::TIMESTAMP, (SELECT MAX({unit}) FROM m)::TIMESTAMP, INTERVAL {step}) t(gs)),
+s AS (SELECT cal.{unit}, COALESCE(m.revenue, 0) AS revenue FROM cal LEFT JOIN m USING ({unit})),
+l AS (SELECT {unit}, revenue, LAG(revenue) OVER (ORDER BY {unit}) AS previous_revenue FROM s)
+SELECT {unit}, revenue, previous_revenue,
+       CASE WHEN previous_revenue <> 0 THEN (revenue - previous_revenue)::DOUBLE / previous_revenue::DOUBLE END AS growth
+FROM l"""
+
+
+MONTHLY_GROWTH_SQL = _growth_sql("month", "1 MONTH")
+QUARTERLY_GROWTH_SQL = _growth_sql("quarter", "3 MONTH")
+
+CATEGORY_PERFORMANCE_SQL = f"""WITH {_SALES}, t AS (SELECT SUM(total_value) AS total FROM sales)
+SELECT category, COALESCE(SUM(total_value), 0) AS revenue, COALESCE(SUM(quantity), 0)::BIGINT AS units,
+       COUNT(DISTINCT order_id) AS orders,
+       CASE WHEN ANY_VALUE(t.total) <> 0 THEN COALESCE(SUM(total_value), 0)::DOUBLE / ANY_VALUE(t.total)::DOUBLE END
+         AS revenue_share
+FROM sales, t GROUP BY category"""
+
+CUSTOMER_ACQUISITION_SQL = f"""WITH {_SALES}, {_MONTHS},
+f AS (SELECT customer_id, date_trunc('month', MIN(order_date))::DATE AS month FROM sales GROUP BY 1)
+SELECT cal.month, COUNT(f.customer_id) AS new_customers FROM cal LEFT JOIN f USING (month) GROUP BY 1"""
+
+CUSTOMER_RETENTION_SQL = f"""{_RETENTION}
+SELECT month, active, previous_active, retained,
+       CASE WHEN previous_active <> 0 THEN retained::DOUBLE / previous_active END AS retention_rate
+FROM s2"""
+
+CUSTOMER_CHURN_SQL = f"""{_RETENTION}
+SELECT month, previous_active, previous_active - retained AS churned,
+       CASE WHEN previous_active <> 0 THEN (previous_active - retained)::DOUBLE / previous_active END AS churn_rate
+FROM s2"""
+
+CUSTOMER_VALUE_SQL = f"""WITH {_SALES}
+SELECT customer_id, COALESCE(SUM(total_value), 0) AS revenue, COUNT(DISTINCT order_id) AS orders,
+       COALESCE(SUM(total_value), 0)::DOUBLE / COUNT(DISTINCT order_id) AS average_ticket,
+       MIN(order_date) AS first_order, MAX(order_date) AS last_order
+FROM sales GROUP BY customer_id"""
+
+TOP_SPENDERS_SQL = f"""WITH {_SALES},
+per AS (SELECT customer_id, customer_name, SUM(total_value) AS total_spent FROM sales GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY total_spent DESC NULLS FIRST, customer_id, customer_name)::INT AS rank,
+         customer_id, customer_name, total_spent FROM per) WHERE rank <= 10"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {_SALES},
+per AS (SELECT products_id, product_name, SUM(total_value) AS revenue FROM sales GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS FIRST, products_id, product_name)::INT AS rank,
+         products_id, product_name, revenue FROM per) WHERE rank <= 10"""
+
+ABC_CLASSIFICATION_SQL = f"""WITH {_SALES},
+per AS (SELECT products_id, COALESCE(SUM(total_value), 0) AS revenue FROM sales GROUP BY 1),
+c AS (SELECT products_id, revenue,
+             SUM(revenue) OVER (ORDER BY revenue DESC, products_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS through,
+             SUM(revenue) OVER () AS total FROM per)
+SELECT products_id, revenue,
+       CASE WHEN total <> 0 THEN through::DOUBLE / total::DOUBLE END AS cumulative_share,
+       CASE WHEN total = 0 THEN 'A'
+            WHEN through - revenue < total * 0.80 THEN 'A'
+            WHEN through - revenue < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c"""
+
+CATEGORY_TREND_SQL = f"""WITH {_SALES}
+SELECT date_trunc('month', order_date)::DATE AS month, category, SUM(total_value) AS revenue
+FROM sales GROUP BY 1, 2"""
+
+ITEMS_SOLD_SQL = f"""WITH {_SALES}, {_MONTHS},
+m AS (SELECT date_trunc('month', order_date)::DATE AS month, SUM(quantity) AS units FROM sales GROUP BY 1)
+SELECT cal.month, COALESCE(m.units, 0)::BIGINT AS units FROM cal LEFT JOIN m USING (month)"""
+
+MONTHLY_KPIS_SQL = f"""{_RETENTION},
+m AS (SELECT date_trunc('month', order_date)::DATE AS month, SUM(total_value) AS revenue,
+             COUNT(DISTINCT order_id) AS orders, SUM(quantity) AS units FROM sales GROUP BY 1),
+f AS (SELECT customer_id, date_trunc('month', MIN(order_date))::DATE AS month FROM sales GROUP BY 1),
+n AS (SELECT month, COUNT(*) AS new_customers FROM f GROUP BY 1)
+SELECT s2.month, COALESCE(m.revenue, 0) AS revenue, COALESCE(m.orders, 0) AS orders,
+       COALESCE(m.units, 0)::BIGINT AS units,
+       CASE WHEN COALESCE(m.orders, 0) > 0 THEN COALESCE(m.revenue, 0)::DOUBLE / m.orders END AS average_ticket,
+       s2.active, COALESCE(n.new_customers, 0) AS new_customers, s2.retained,
+       s2.previous_active - s2.retained AS churned
+FROM s2 LEFT JOIN m USING (month) LEFT JOIN n USING (month)"""
+
+COHORT_RETENTION_SQL = f"""WITH {_SALES},
+f AS (SELECT customer_id, date_trunc('month', MIN(order_date))::DATE AS cohort_month FROM sales GROUP BY 1),
+act AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM sales),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+last AS (SELECT date_trunc('month', MAX(order_date))::DATE AS m FROM sales),
+grid AS (SELECT cohort_month, cohort_size,
+                UNNEST(generate_series(0, datediff('month', cohort_month, (SELECT m FROM last)))) AS month_offset
+         FROM sizes),
+a AS (SELECT f.cohort_month, datediff('month', f.cohort_month, act.month) AS month_offset, COUNT(*) AS active
+      FROM act JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_month, g.month_offset::INT AS month_offset, g.cohort_size, COALESCE(a.active, 0) AS active,
+       COALESCE(a.active, 0)::DOUBLE / g.cohort_size AS rate
+FROM grid g LEFT JOIN a USING (cohort_month, month_offset)"""
+
+RFM_SEGMENTS_SQL = f"""WITH {_SALES},
+ref AS (SELECT MAX(order_date)::DATE + 1 AS d FROM sales),
+per AS (SELECT customer_id, ((SELECT d FROM ref) - MAX(order_date)::DATE)::INT AS recency_days,
+               COUNT(DISTINCT order_id) AS frequency, COALESCE(SUM(total_value), 0) AS monetary
+        FROM sales GROUP BY 1),
+n AS (SELECT COUNT(*) AS n FROM per),
+r AS (SELECT *, RANK() OVER (ORDER BY frequency) - 1 AS f_below, RANK() OVER (ORDER BY monetary) - 1 AS m_below,
+             RANK() OVER (ORDER BY recency_days DESC) - 1 AS r_above FROM per),
+s AS (SELECT customer_id, recency_days, frequency, monetary,
+             (1 + floor(5 * r_above / n))::INT AS r_score, (1 + floor(5 * f_below / n))::INT AS f_score,
+             (1 + floor(5 * m_below / n))::INT AS m_score FROM r, n)
+SELECT *, r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS segment FROM s"""
