@@ -19,11 +19,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text for each kind of typed field, checked after trimming spaces.
+# The patterns match the whole text; they are anchored below for Spark.
 PATTERNS = {
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$",
-    "integer": r"^-?[0-9]+$",
-    "money": r"^-?[0-9]+(\.[0-9]{1,2})?$",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+    "integer": r"-?[0-9]+",
+    "money": r"-?[0-9]+(\.[0-9]{1,2})?",
 }
 
 SPARK_TYPES = {
@@ -37,7 +38,7 @@ SPARK_TYPES = {
 def parse_field(raw: Column, kind: str) -> Column:
     """The typed value of a raw field, or null when it does not parse."""
     text = F.trim(raw)
-    return F.when(text.rlike(PATTERNS[kind]), text.try_cast(SPARK_TYPES[kind]))
+    return F.when(text.rlike(rf"\A(?:{PATTERNS[kind]})\z"), text.try_cast(SPARK_TYPES[kind]))
 
 
 def parses(raw: Column, kind: str) -> Column:

@@ -264,7 +264,14 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def rfm_segments(sales: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary scores 1-5 by rank among buying customers."""
+    """Recency, frequency and monetary scores 1-5 by rank among buying customers.
+
+    With N buying customers, f_score = 1 + floor(5 * (customers with strictly
+    smaller frequency) / N), m_score likewise on monetary, and r_score on
+    strictly larger recency_days, so the most recent buyers score 5. A
+    customer whose sales lines all lack an order date has null recency and
+    r_score 1.
+    """
     ref = sales.agg(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
     per = sales.groupBy("customer_id").agg(
         F.to_date(F.max("order_date")).alias("_last"),
@@ -427,7 +434,8 @@ per AS (SELECT customer_id, ((SELECT d FROM ref) - MAX(order_date)::DATE)::INT A
         FROM sales GROUP BY 1),
 n AS (SELECT COUNT(*) AS n FROM per),
 r AS (SELECT *, RANK() OVER (ORDER BY frequency) - 1 AS f_below, RANK() OVER (ORDER BY monetary) - 1 AS m_below,
-             RANK() OVER (ORDER BY recency_days DESC) - 1 AS r_above FROM per),
+             CASE WHEN recency_days IS NOT NULL
+                  THEN RANK() OVER (ORDER BY recency_days DESC NULLS LAST) - 1 ELSE 0 END AS r_above FROM per),
 s AS (SELECT customer_id, recency_days, frequency, monetary,
              (1 + floor(5 * r_above / n))::INT AS r_score, (1 + floor(5 * f_below / n))::INT AS f_score,
              (1 + floor(5 * m_below / n))::INT AS m_score FROM r, n)

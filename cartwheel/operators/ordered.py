@@ -15,11 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.sources.storage import shared_dir
+
 
 def _slices(df: DataFrame, order_by: list[Column], slices: int | None) -> DataFrame:
+    """Rows range-partitioned on ``order_by``, each tagged with its slice number.
+
+    Range bounds come from a sample whose rows depend on shuffle fetch order,
+    so the sliced rows are checkpointed: every later use sees the same slices,
+    also after a lost executor.
+    """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(max(n, 1), *order_by).withColumn("_slice", F.spark_partition_id())
+    sliced = df.repartitionByRange(max(n, 1), *order_by).withColumn("_slice", F.spark_partition_id())
+    shared_dir(spark)
+    return sliced.checkpoint(eager=True)
 
 
 def running_total(df: DataFrame, order_by: list[Column], value: str, out: str,
@@ -51,12 +61,15 @@ def count_before(df: DataFrame, value: str, out: str, descending: bool = False,
                  slices: int | None = None) -> DataFrame:
     """Add ``out``: how many rows have a strictly smaller ``value``
     (strictly larger with ``descending``). Rows with equal values share a count.
+
+    Null values compare with nothing: they are not counted for other rows,
+    and a row with a null value gets 0.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     key = F.col(value).desc() if descending else F.col(value).asc()
     cumulative = running_total(counts, [key], "_n", "_upto", slices)
     ranks = cumulative.select(value, (F.col("_upto") - F.col("_n")).alias(out))
-    return df.join(ranks, value)
+    return df.join(ranks, value, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
 
 
 def dense_index(df: DataFrame, key: str, out: str, slices: int | None = None) -> DataFrame:

@@ -40,6 +40,12 @@ def sf_small() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return data_dir("sf0.001")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.operators import kpis, marts
-from cartwheel.plans import reports
+from cartwheel.plans import reports, warehouse
 from tests.oracle import compare
 
 CASES = [
@@ -40,3 +40,24 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_small, job, sql):
     assert compare(job(spark, sf_small), sql, sf_small) is None
+
+
+LOAD_CASES = [
+    (warehouse.load_customers, warehouse.LOAD_CUSTOMERS_SQL),
+    (warehouse.load_products, warehouse.LOAD_PRODUCTS_SQL),
+    (warehouse.load_orders, warehouse.LOAD_ORDERS_SQL),
+    (warehouse.load_order_items, warehouse.LOAD_ORDER_ITEMS_SQL),
+    (warehouse.load_all, warehouse.LOAD_ALL_SQL),
+    (warehouse.rejected_files, warehouse.REJECTED_FILES_SQL),
+    (warehouse.landing_violations, warehouse.LANDING_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+def test_load_matches_reference_sql(spark, sf_small, job, sql):
+    assert compare(job(spark, sf_small), sql, sf_small) is None
+
+
+@pytest.mark.parametrize("job,sql", CASES + LOAD_CASES, ids=[c[0].__name__ for c in CASES + LOAD_CASES])
+def test_odd_tables_match_reference_sql(spark, odd_dir, job, sql):
+    assert compare(job(spark, odd_dir), sql, odd_dir) is None
