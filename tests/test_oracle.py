@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import kpis, marts
-from cartwheel.plans import reports, warehouse
+from cartwheel.operators import analytics, kpis, marts
+from cartwheel.plans import analytics as analytics_jobs
+from cartwheel.plans import audits, reports, warehouse
 from tests.oracle import compare
 
 CASES = [
@@ -34,6 +35,29 @@ CASES = [
     (reports.monthly_kpis, kpis.MONTHLY_KPIS_SQL),
     (reports.cohort_retention, kpis.COHORT_RETENTION_SQL),
     (reports.rfm_segments, kpis.RFM_SEGMENTS_SQL),
+    (audits.latest_row_per_key, audits.LATEST_ROW_PER_KEY_SQL),
+    (audits.duplicate_keys_report, audits.DUPLICATE_KEYS_REPORT_SQL),
+    (audits.file_manifest, audits.FILE_MANIFEST_SQL),
+    (audits.orphan_references, audits.ORPHAN_REFERENCES_SQL),
+    (audits.orders_without_lines, audits.ORDERS_WITHOUT_LINES_SQL),
+    (audits.unsold_products, audits.UNSOLD_PRODUCTS_SQL),
+    (audits.orders_before_signup, audits.ORDERS_BEFORE_SIGNUP_SQL),
+    (audits.price_deviation, audits.PRICE_DEVIATION_SQL),
+    (audits.late_arrivals, audits.LATE_ARRIVALS_SQL),
+    (analytics_jobs.repeat_purchase_rate, analytics.REPEAT_PURCHASE_RATE_SQL),
+    (analytics_jobs.revenue_by_state, analytics.REVENUE_BY_STATE_SQL),
+    (analytics_jobs.payment_method_mix, analytics.PAYMENT_METHOD_MIX_SQL),
+    (analytics_jobs.order_status_breakdown, analytics.ORDER_STATUS_BREAKDOWN_SQL),
+    (analytics_jobs.refund_rate_by_product, analytics.REFUND_RATE_BY_PRODUCT_SQL),
+    (analytics_jobs.basket_size_distribution, analytics.BASKET_SIZE_DISTRIBUTION_SQL),
+    (analytics_jobs.purchase_intervals, analytics.PURCHASE_INTERVALS_SQL),
+    (analytics_jobs.discount_impact, analytics.DISCOUNT_IMPACT_SQL),
+    (analytics_jobs.customer_profile, analytics.CUSTOMER_PROFILE_SQL),
+    (analytics_jobs.cumulative_daily_revenue, analytics.CUMULATIVE_DAILY_REVENUE_SQL),
+    (analytics_jobs.moving_average_revenue, analytics.MOVING_AVERAGE_REVENUE_SQL),
+    (analytics_jobs.year_over_year_monthly, analytics.YEAR_OVER_YEAR_MONTHLY_SQL),
+    (analytics_jobs.top_products_per_category, analytics.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    (analytics_jobs.revenue_rollup, analytics.REVENUE_ROLLUP_SQL),
 ]
 
 
