@@ -1,0 +1,62 @@
+"""Versioned tables written by streaming micro-batches.
+
+Each micro-batch that changes a table writes a complete new version to
+``<target>/v=<batch_id>`` and then a one-row commit entry to
+``<target>/_commits/batch=<batch_id>``. A batch reads the newest committed
+version older than itself. When a batch is replayed after a failure, it finds
+the same predecessor, computes the same result and overwrites its own
+version, so replays are harmless; a version without a commit entry is
+ignored.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{target.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+
+
+def latest_before(spark: SparkSession, target: str, batch_id: int | None) -> int | None:
+    """The newest committed batch id below ``batch_id`` (any, when None)."""
+    commits = _commits(spark, target)
+    if commits is None:
+        return None
+    if batch_id is not None:
+        commits = commits.where(F.col("batch") < batch_id)
+    row = commits.agg(F.max("batch").alias("b")).first()
+    return None if row is None or row.b is None else int(row.b)
+
+
+def read_version(spark: SparkSession, target: str, batch: int | None, initial: str | None,
+                 schema: StructType) -> DataFrame:
+    """A committed version, or the initial table when there is none yet."""
+    if batch is not None:
+        return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/v={batch}")
+    if initial is not None:
+        return spark.read.schema(schema).parquet(initial)
+    return spark.createDataFrame([], schema)
+
+
+def current(spark: SparkSession, target: str, initial: str | None, schema: StructType) -> DataFrame:
+    """The newest committed version of the table."""
+    return read_version(spark, target, latest_before(spark, target, None), initial, schema)
+
+
+def previous(spark: SparkSession, target: str, batch_id: int, initial: str | None, schema: StructType) -> DataFrame:
+    return read_version(spark, target, latest_before(spark, target, batch_id), initial, schema)
+
+
+def commit(spark: SparkSession, target: str, batch_id: int, df: DataFrame) -> None:
+    """Write ``df`` as version ``batch_id`` and record the commit."""
+    root = target.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
+        f"{root}/_commits/batch={batch_id}")
