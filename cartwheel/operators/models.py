@@ -7,7 +7,8 @@ begins, so it never sees the outcome it predicts:
   tenure, trained on history 90 days further back, scoring each customer's
   chance of buying in the 90 days after the cutoff;
 * ``customer_value_prediction``: linear regression of the next 90 days' spend
-  on the same features, trained one window back, applied at the last sale;
+  on recency, frequency, spend and recent spend, trained one window back,
+  applied at the last sale;
 * ``revenue_forecast``: linear regression of daily revenue on trend and
   weekday over the gap-free daily series, extended 30 days;
 * ``product_recommendations``: implicit-feedback ALS on line counts, keeping
@@ -30,7 +31,8 @@ from cartwheel.operators.analytics import _daily_series
 from cartwheel.operators.kpis import revenue_sum
 from cartwheel.operators.ordered import dense_index
 
-FEATURES = ["recency", "frequency", "log_spend", "tenure", "recent_orders", "log_recent_spend"]
+CHURN_FEATURES = ["recency", "frequency", "log_spend", "tenure", "recent_orders", "log_recent_spend"]
+VALUE_FEATURES = ["recency", "frequency", "spend", "tenure", "recent_orders", "recent_spend"]
 
 
 def customer_features(sales: DataFrame, cutoff: F.Column, window_days: int = 90) -> DataFrame:
@@ -38,15 +40,18 @@ def customer_features(sales: DataFrame, cutoff: F.Column, window_days: int = 90)
     day = day_of("order_date")
     before = sales.where(day < cutoff)
     recent = day >= F.date_sub(cutoff, window_days)
-    return before.groupBy("customer_id").agg(
+    spend = F.coalesce(revenue_sum(), F.lit(0)).cast("double")
+    recent_spend = F.coalesce(F.sum(F.when(recent, F.col("total_value"))), F.lit(0)).cast("double")
+    feats = before.groupBy("customer_id").agg(
         F.datediff(cutoff, F.max(day)).cast("double").alias("recency"),
         F.countDistinct("order_id").cast("double").alias("frequency"),
-        F.log1p(F.greatest(F.coalesce(revenue_sum(), F.lit(0)).cast("double"), F.lit(0.0))).alias("log_spend"),
+        spend.alias("spend"),
         F.datediff(cutoff, F.min(day)).cast("double").alias("tenure"),
         F.countDistinct(F.when(recent, F.col("order_id"))).cast("double").alias("recent_orders"),
-        F.log1p(F.greatest(F.coalesce(F.sum(F.when(recent, F.col("total_value"))), F.lit(0)).cast("double"),
-                           F.lit(0.0))).alias("log_recent_spend"),
+        recent_spend.alias("recent_spend"),
     )
+    return feats.withColumn("log_spend", F.log1p(F.greatest("spend", F.lit(0.0)))).withColumn(
+        "log_recent_spend", F.log1p(F.greatest("recent_spend", F.lit(0.0))))
 
 
 def outcomes(sales: DataFrame, start: F.Column, days: int = 90) -> DataFrame:
@@ -54,7 +59,7 @@ def outcomes(sales: DataFrame, start: F.Column, days: int = 90) -> DataFrame:
     day = day_of("order_date")
     inside = sales.where((day >= start) & (day < F.date_add(start, days)))
     return inside.groupBy("customer_id").agg(
-        F.lit(1.0).alias("bought"), F.coalesce(revenue_sum(), F.lit(0)).cast("double").alias("spend"))
+        F.lit(1.0).alias("bought"), F.coalesce(revenue_sum(), F.lit(0)).cast("double").alias("future_spend"))
 
 
 def _last_day(sales: DataFrame) -> F.Column:
@@ -64,11 +69,11 @@ def _last_day(sales: DataFrame) -> F.Column:
 def _labelled(sales: DataFrame, cutoff: F.Column, days: int) -> DataFrame:
     feats = customer_features(sales, cutoff, days)
     return feats.join(outcomes(sales, cutoff, days), "customer_id", "left").fillna(
-        {"bought": 0.0, "spend": 0.0})
+        {"bought": 0.0, "future_spend": 0.0})
 
 
-def _assembled(stages_extra: list):
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
+def _assembled(features: list[str], stages_extra: list):
+    assemble = VectorAssembler(inputCols=features, outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     return [assemble, scale, *stages_extra]
 
@@ -83,7 +88,7 @@ def churn_prediction(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     cutoff = F.date_sub(_last_day(sales), horizon_days)
     train = _labelled(sales, F.date_sub(cutoff, horizon_days), horizon_days).withColumnRenamed("bought", "label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=_assembled([lr])).fit(train)
+    model = Pipeline(stages=_assembled(CHURN_FEATURES, [lr])).fit(train)
     scored = model.transform(customer_features(sales, cutoff, horizon_days))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"))
 
@@ -91,12 +96,12 @@ def churn_prediction(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
 def customer_value_prediction(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Predicted spend of each buying customer over the ``horizon_days`` after the last sale."""
     last = _last_day(sales)
-    train = _labelled(sales, F.date_sub(F.date_add(last, 1), horizon_days), horizon_days).withColumn(
-        "label", F.log1p("spend"))
+    train = _labelled(sales, F.date_sub(F.date_add(last, 1), horizon_days), horizon_days).withColumnRenamed(
+        "future_spend", "label")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=_assembled([lr])).fit(train)
+    model = Pipeline(stages=_assembled(VALUE_FEATURES, [lr])).fit(train)
     scored = model.transform(customer_features(sales, F.date_add(last, 1), horizon_days))
-    return scored.select("customer_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_spend"))
+    return scored.select("customer_id", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"))
 
 
 def revenue_forecast(sales: DataFrame, days: int = 30) -> DataFrame:
