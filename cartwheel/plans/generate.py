@@ -11,7 +11,6 @@ and exports each as Parquet and CSV.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators import generate
 from cartwheel.sources.files import export_csv, export_parquet
@@ -52,5 +51,16 @@ def gen_dataset(spark: SparkSession, out_dir: str, customers: int = 50, products
     return tables
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
+def gen_customers(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED,
+                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Synthetic customers; as many as the warehouse stores unless ``n`` is given."""
+    if n is None:
+        n = read_table(spark, root, "customers").count()
+    return generate.gen_customers(spark, seed, as_of, n)
+
+
+def gen_products(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Synthetic products; as many as the warehouse stores unless ``n`` is given."""
+    if n is None:
+        n = read_table(spark, root, "products").count()
+    return generate.gen_products(spark, seed, n)

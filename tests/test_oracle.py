@@ -44,6 +44,7 @@ CASES = [
     (audits.orders_before_signup, audits.ORDERS_BEFORE_SIGNUP_SQL),
     (audits.price_deviation, audits.PRICE_DEVIATION_SQL),
     (audits.late_arrivals, audits.LATE_ARRIVALS_SQL),
+    (audits.key_violations, audits.KEY_VIOLATIONS_SQL),
     (analytics_jobs.repeat_purchase_rate, analytics.REPEAT_PURCHASE_RATE_SQL),
     (analytics_jobs.revenue_by_state, analytics.REVENUE_BY_STATE_SQL),
     (analytics_jobs.payment_method_mix, analytics.PAYMENT_METHOD_MIX_SQL),
