@@ -40,17 +40,17 @@ class DailyRevenueKeeper:
         self.spark = spark
         self.target = target
         self.tables = tables
-        self._seq = 0
+        self.log = versions.VersionLog(spark, target, None, DAILY)
 
     def initialize(self) -> None:
         """Write the first version from the current tables, unless one exists."""
-        if versions.latest_before(self.spark, self.target, None) is None:
+        if not self.log.batches():
             t = {n: f() for n, f in self.tables.items()}
             sales = marts.sales_summary(t["orders"], t["customers"], t["order_items"], t["products"])
-            versions.commit(self.spark, self.target, 0, marts.daily_revenue(sales))
+            self.log.commit(0, marts.daily_revenue(sales))
 
     def current(self) -> DataFrame:
-        return versions.current(self.spark, self.target, None, DAILY)
+        return self.log.latest()
 
     def _affected_days(self, name: str, rows: DataFrame, before: DataFrame) -> DataFrame:
         orders = self.tables["orders"]()
@@ -71,14 +71,13 @@ class DailyRevenueKeeper:
 
     def hook(self, name: str):
         def on_applied(batch_id: int, rows: DataFrame, before: DataFrame, after: DataFrame) -> None:
-            days = self._affected_days(name, rows, before).checkpoint()
+            days = self._affected_days(name, rows, before)
             t = {n: f() for n, f in self.tables.items()}
             orders = t["orders"].join(days, day_of("order_date").eqNullSafe(days["day"]), "left_semi")
             sales = marts.sales_summary(orders, t["customers"], t["order_items"], t["products"])
             fresh = marts.daily_revenue(sales)
-            latest = versions.latest_before(self.spark, self.target, None)
-            base = versions.read_version(self.spark, self.target, latest, None, DAILY)
+            base = self.log.latest()
             merged = base.join(days, base["day"].eqNullSafe(days["day"]), "left_anti").unionByName(fresh)
-            self._seq = (latest or 0) + 1
-            versions.commit(self.spark, self.target, self._seq, merged)
+            batches = self.log.batches()
+            self.log.commit((batches[-1] if batches else 0) + 1, merged)
         return on_applied

@@ -60,3 +60,44 @@ def commit(spark: SparkSession, target: str, batch_id: int, df: DataFrame) -> No
     df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
     spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
         f"{root}/_commits/batch={batch_id}")
+
+
+class VersionLog:
+    """Committed batch ids of one versioned table, read once and then kept current.
+
+    A stream's ``foreachBatch`` runs on the driver, so the log is read from
+    storage when the query (re)starts and updated in memory on each commit.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, initial: str | None, schema: StructType):
+        self.spark = spark
+        self.target = target
+        self.initial = initial
+        self.schema = schema
+        self._batches: list[int] | None = None
+
+    def _load(self) -> list[int]:
+        if self._batches is None:
+            commits = _commits(self.spark, self.target)
+            self._batches = [] if commits is None else sorted(
+                int(r.batch) for r in commits.select("batch").distinct().collect())
+        return self._batches
+
+    def batches(self) -> list[int]:
+        """Committed batch ids, oldest first."""
+        return list(self._load())
+
+    def previous(self, batch_id: int) -> DataFrame:
+        older = [b for b in self._load() if b < batch_id]
+        return read_version(self.spark, self.target, older[-1] if older else None, self.initial, self.schema)
+
+    def latest(self) -> DataFrame:
+        batches = self._load()
+        return read_version(self.spark, self.target, batches[-1] if batches else None, self.initial, self.schema)
+
+    def commit(self, batch_id: int, df: DataFrame) -> None:
+        commit(self.spark, self.target, batch_id, df)
+        batches = self._load()
+        if batch_id not in batches:
+            batches.append(batch_id)
+            batches.sort()
