@@ -10,7 +10,7 @@ Every load writes
 
 The stored tables are only read, never changed, so a failed job leaves the
 warehouse as it was and a rerun starts from the same state. ``out`` is itself
-a warehouse root.
+a warehouse root; it must be a new folder, since a load never replaces data.
 """
 
 from __future__ import annotations
@@ -54,12 +54,12 @@ def load_table(spark: SparkSession, name: str, stored: DataFrame, lines: DataFra
     plan = plan_load(stored, lines, spec, parent_keys, fix=lambda df: df.checkpoint())
 
     location = stored_path(out_root, spec)
-    plan.table.write.mode("overwrite").parquet(location)
+    plan.table.write.mode("errorifexists").parquet(location)
     table = scan_table(spark, location, spec)
 
     reports = f"{out_root.rstrip('/')}/_reports"
-    plan.rejected().write.mode("overwrite").parquet(f"{reports}/rejected_files/{name}")
-    plan.violations().write.mode("overwrite").parquet(f"{reports}/quarantine/{name}")
+    plan.rejected().write.mode("errorifexists").parquet(f"{reports}/rejected_files/{name}")
+    plan.violations().write.mode("errorifexists").parquet(f"{reports}/quarantine/{name}")
     rejected = spark.read.parquet(f"{reports}/rejected_files/{name}")
     quarantine = spark.read.parquet(f"{reports}/quarantine/{name}")
 

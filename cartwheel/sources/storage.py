@@ -3,12 +3,15 @@
 Jobs write intermediate and result tables below the folder the cluster names
 in ``spark.checkpoint.dir``, which must be shared storage (HDFS, S3, ...)
 visible to every executor. Only a local-mode session without that setting
-gets a private temporary folder, as in tests.
+gets a private temporary folder, as in tests. Writes never replace existing
+data: new tables go to new folders, and tables that change are versioned
+(``sources.versions``).
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -49,12 +52,21 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def version_stamp() -> str:
+    """A version id that sorts after every earlier one from this clock."""
+    return f"{time.time_ns():020d}"
+
+
 def materialize(df: DataFrame, location: str, refresh: bool = False) -> DataFrame:
-    """Store a query result at ``location`` and return the stored table.
+    """Store a query result as a versioned table at ``location``; return the stored table.
 
-    Without ``refresh`` an existing table is left exactly as it is, which is
-    how a mart built once stays fixed across daily runs; ``refresh=True``
-    replaces it.
+    Without ``refresh`` a table that has a version is left exactly as it is,
+    which is how a mart built once stays fixed across daily runs;
+    ``refresh=True`` commits a new version, which readers then see.
     """
-    df.write.mode("overwrite" if refresh else "ignore").parquet(location)
-    return df.sparkSession.read.parquet(location)
+    from cartwheel.sources.versions import VersionedTable
+
+    table = VersionedTable(df.sparkSession, location)
+    if not refresh and table.latest_commit() is not None:
+        return table.latest()
+    return table.write(version_stamp(), df)

@@ -1,21 +1,22 @@
 """Routing invalid raw lines to quarantine as files arrive.
 
 Each micro-batch (one file) is validated against the parent tables as they
-stand and its invalid lines are written to ``<target>/batch=<id>``; a replay
-overwrites the same folder, so the quarantine never holds a line twice.
+stand and its invalid lines are committed as version ``<batch id>`` of a
+versioned table; a replayed batch finds its version committed and writes
+nothing, so the quarantine never holds a line twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.validate import validate, violations
 from cartwheel.schemas import SPECS
-from cartwheel.streaming.ingest import read_arrivals
+from cartwheel.sources.versions import VersionedTable
+from cartwheel.streaming.ingest import batch_version, read_arrivals
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "column_name", "value"]
 
@@ -24,11 +25,14 @@ def start_quarantine(spark: SparkSession, table: str, landing_dir: str, checkpoi
                      parent_tables: dict[str, Callable[[], DataFrame]],
                      available_now: bool = True) -> StreamingQuery:
     spec = SPECS[table]
+    store = VersionedTable(spark, target)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if store.committed(batch_version(batch_id)) is not None:
+            return
         parents = {col: parent_tables[p]().select(SPECS[p].key) for col, p in spec.parents.items()}
         bad = violations(validate(batch, spec, parents), table).select(*QUARANTINE_COLUMNS)
-        bad.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+        store.write(batch_version(batch_id), bad)
 
     writer = read_arrivals(spark, spec, landing_dir).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)
@@ -37,7 +41,6 @@ def start_quarantine(spark: SparkSession, table: str, landing_dir: str, checkpoi
 
 
 def quarantined(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.parquet(target).select(*QUARANTINE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, line_no int, column_name string, value string")
+    """Every quarantined line so far."""
+    return VersionedTable(spark, target).parts(
+        "table", "file_name string, line_no int, column_name string, value string").select(*QUARANTINE_COLUMNS)

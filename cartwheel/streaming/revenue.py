@@ -1,7 +1,7 @@
 """Daily revenue kept current while raw files are applied.
 
 After each applied file the keeper finds the order days the file can change
-and recomputes only those days from the current table versions:
+and recomputes only those days from the current tables:
 
 * order files: the old and new days of the orders in the file;
 * order-line files: the days of the orders the lines belong to, before and
@@ -10,8 +10,10 @@ and recomputes only those days from the current table versions:
   whose product, the file touched (a new parent can turn a dangling line into
   a sales line).
 
-The daily table is versioned like the base tables; a recomputed day replaces
-its row, and a day left without sales lines loses it.
+The daily table is versioned; its version for a file is keyed by the table
+and batch id and committed before the file's own batch commits, so a
+replayed batch finds it and writes nothing. A recomputed day replaces its
+row, and a day left without sales lines loses it.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from cartwheel.functions.columns import day_of
 from cartwheel.operators import marts
-from cartwheel.streaming import versions
+from cartwheel.schemas import LOAD_ORDER
+from cartwheel.sources.versions import VersionedTable
 
 DAILY = StructType([StructField("day", DateType()), StructField("revenue", DecimalType(38, 2))])
 
@@ -33,27 +35,28 @@ class DailyRevenueKeeper:
     """Maintains ``daily_revenue`` at ``target`` from the current base tables.
 
     ``tables`` maps each base table name to a function returning its current
-    rows. ``hook(name)`` gives the callback for that table's ingestion.
+    (committed) rows. ``hook(name)`` gives the callback for that table's
+    ingestion, which sees the table's new version before it is committed.
     """
 
     def __init__(self, spark: SparkSession, target: str, tables: dict[str, Callable[[], DataFrame]]):
         self.spark = spark
-        self.target = target
         self.tables = tables
-        self.log = versions.VersionLog(spark, target, None, DAILY)
+        self.daily = VersionedTable(spark, target, DAILY)
 
     def initialize(self) -> None:
         """Write the first version from the current tables, unless one exists."""
-        if not self.log.batches():
+        if not self.daily.versions():
             t = {n: f() for n, f in self.tables.items()}
             sales = marts.sales_summary(t["orders"], t["customers"], t["order_items"], t["products"])
-            self.log.commit(0, marts.daily_revenue(sales))
+            self.daily.write("0", marts.daily_revenue(sales))
 
     def current(self) -> DataFrame:
-        return self.log.latest()
+        return self.daily.latest()
 
-    def _affected_days(self, name: str, rows: DataFrame, before: DataFrame) -> DataFrame:
-        orders = self.tables["orders"]()
+    @staticmethod
+    def _affected_days(name: str, rows: DataFrame, before: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+        orders = t["orders"]
         if name == "orders":
             ids = rows.select("order_id")
             old = before.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day"))
@@ -65,19 +68,25 @@ class DailyRevenueKeeper:
         elif name == "customers":
             ids = orders.join(rows.select("customer_id"), "customer_id", "left_semi").select("order_id")
         else:
-            items = self.tables["order_items"]()
-            ids = items.join(rows.select("products_id"), "products_id", "left_semi").select("order_id").distinct()
+            ids = t["order_items"].join(rows.select("products_id"), "products_id", "left_semi").select(
+                "order_id").distinct()
         return orders.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day")).distinct()
 
     def hook(self, name: str):
+        position = LOAD_ORDER.index(name) + 1
+
         def on_applied(batch_id: int, rows: DataFrame, before: DataFrame, after: DataFrame) -> None:
-            days = self._affected_days(name, rows, before)
+            version = f"{position}-{batch_id:012d}"
+            if self.daily.committed(version) is not None:
+                return
             t = {n: f() for n, f in self.tables.items()}
+            t[name] = after
+            days = self._affected_days(name, rows, before, t)
             orders = t["orders"].join(days, day_of("order_date").eqNullSafe(days["day"]), "left_semi")
             sales = marts.sales_summary(orders, t["customers"], t["order_items"], t["products"])
             fresh = marts.daily_revenue(sales)
-            base = self.log.latest()
+            base = self.daily.latest()
             merged = base.join(days, base["day"].eqNullSafe(days["day"]), "left_anti").unionByName(fresh)
-            batches = self.log.batches()
-            self.log.commit((batches[-1] if batches else 0) + 1, merged)
+            self.daily.write(version, merged)
+
         return on_applied

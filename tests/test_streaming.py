@@ -11,7 +11,7 @@ import pytest
 
 from cartwheel.operators.load import plan_load
 from cartwheel.schemas import CUSTOMERS, ORDERS
-from cartwheel.streaming import ingest, running, versions
+from cartwheel.streaming import ingest, running
 
 # Made-up raw order files, in arrival order; the second has an invalid line.
 FILES = [
@@ -67,11 +67,13 @@ def test_ingest_survives_restart_and_replay(spark, setup):
     assert sorted(got.collect()) == sorted(want.collect())
     assert {r.file_name for r in ingest.rejected(spark, f"{root}/target").collect()} == {FILES[1][0][0]}
 
-    # Replaying the first file's batch rewrites only that batch's version.
-    log = versions.VersionLog(spark, f"{root}/target", stored, ORDERS.schema)
-    ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[0], ORDERS.landing_schema), 0, log,
+    # Replaying an applied batch writes nothing and changes nothing.
+    table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
+    versions_before = table.versions()
+    ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[0], ORDERS.landing_schema), 0, table,
                        {"customer_id": customers.select("customer_id")})
-    assert sorted(log.latest().collect()) == sorted(want.collect())
+    assert table.versions() == versions_before
+    assert sorted(table.latest().collect()) == sorted(want.collect())
 
 
 def test_running_counts_and_latest_status(spark, setup):
@@ -83,10 +85,10 @@ def test_running_counts_and_latest_status(spark, setup):
     arrive(spark, landing, 2)
     running.orders_per_day(spark, landing, f"{root}/c1", f"{root}/days").awaitTermination()
     running.status_latest(spark, landing, f"{root}/c2", f"{root}/status").awaitTermination()
-    days = {r.day: r.orders for r in versions.current(spark, f"{root}/days", None, running.DAY_COUNTS).collect()}
+    days = {r.day: r.orders for r in running.day_counts(spark, f"{root}/days").collect()}
     assert days == {dt.date(2026, 1, 1): 2, dt.date(2026, 1, 2): 2}
     status = {r.order_id: (r.status, r.payment_method, r.file_name) for r in
-              versions.current(spark, f"{root}/status", None, running.STATUS).collect()}
+              running.latest_status(spark, f"{root}/status").collect()}
     assert status == {
         "o1": ("refunded", "pix", "raw/orders/2026-01-02/a.csv"),
         "o2": ("paid", "card", "raw/orders/2026-01-03/a.csv"),
