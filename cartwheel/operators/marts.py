@@ -36,6 +36,11 @@ def order_item_totals(order_items: DataFrame) -> DataFrame:
     )
 
 
+def line_total(order_items: DataFrame) -> DataFrame:
+    """Order lines with ``total_value`` added; the same projection as ``order_item_totals``."""
+    return order_item_totals(order_items)
+
+
 def sales_summary(orders: DataFrame, customers: DataFrame, order_items: DataFrame,
                   products: DataFrame, order_columns: tuple[str, ...] = (),
                   customer_columns: tuple[str, ...] = ()) -> DataFrame:
