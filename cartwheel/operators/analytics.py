@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import day_of, line_value, month_of, money_or_zero, ratio
 from cartwheel.operators.calendar import period_calendar
-from cartwheel.operators.kpis import revenue_sum
+from cartwheel.operators.kpis import fixed, monthly_revenue, revenue_sum
 from cartwheel.operators.marts import sales_sql
 from cartwheel.operators.ordered import consecutive_gaps, running_total
 
@@ -131,7 +131,7 @@ def cumulative_daily_revenue(sales: DataFrame) -> DataFrame:
 
 
 def _daily_series(sales: DataFrame) -> DataFrame:
-    daily = sales.groupBy(day_of("order_date").alias("day")).agg(revenue_sum().alias("revenue"))
+    daily = fixed(sales.groupBy(day_of("order_date").alias("day")).agg(revenue_sum().alias("revenue")))
     calendar = period_calendar(daily, "day", "day", "1 day")
     return calendar.join(daily, "day", "left").select("day", money_or_zero(F.col("revenue")).alias("revenue"))
 
@@ -147,9 +147,7 @@ def moving_average_revenue(sales: DataFrame, days: int = 7) -> DataFrame:
 
 
 def year_over_year_monthly(sales: DataFrame) -> DataFrame:
-    by_month = sales.groupBy(month_of("order_date").alias("month")).agg(revenue_sum().alias("revenue"))
-    series = period_calendar(by_month, "month", "month", "1 month").join(by_month, "month", "left").select(
-        "month", money_or_zero(F.col("revenue")).alias("revenue"))
+    series = monthly_revenue(sales)
     before = series.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("revenue_year_before"))
     return series.join(before, "month", "left").select(
         "month", "revenue", "revenue_year_before",

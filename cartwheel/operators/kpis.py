@@ -24,6 +24,7 @@ from cartwheel.functions.columns import month_of, money_or_zero, quarter_of, rat
 from cartwheel.operators.calendar import period_calendar
 from cartwheel.operators.marts import SALES_SUMMARY_SQL
 from cartwheel.operators.ordered import count_before, running_total
+from cartwheel.sources.storage import shared_dir
 
 
 
@@ -53,10 +54,37 @@ def average_ticket(sales: DataFrame) -> DataFrame:
     ).withColumn("average_ticket", ratio("revenue", "orders"))
 
 
-def _period_revenue(sales: DataFrame, period, name: str, step: str) -> DataFrame:
-    by_period = sales.groupBy(period.alias(name)).agg(revenue_sum().alias("revenue"))
-    calendar = period_calendar(by_period, name, name, step)
-    return calendar.join(by_period, name, "left").select(name, money_or_zero(F.col("revenue")).alias("revenue"))
+def fixed(df: DataFrame) -> DataFrame:
+    """Checkpoint a small aggregate so every later use reads it instead of re-running its plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def customer_months(sales: DataFrame) -> DataFrame:
+    """One row per (customer_id, month) with sales lines: revenue, units and distinct orders.
+
+    The one pass over the sales lines that every monthly customer measure
+    shares; checkpointed, so the sales join runs once per measure. An order
+    has one customer and one date, so distinct orders add up across customers.
+    """
+    return fixed(sales.groupBy("customer_id", month_of("order_date").alias("month")).agg(
+        revenue_sum().alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.countDistinct("order_id").alias("orders"),
+    ))
+
+
+def _series(per: DataFrame, name: str, step: str, columns: dict[str, F.Column]) -> DataFrame:
+    """``per`` (one row per period) on the gap-free calendar of its periods; missing periods get 0."""
+    calendar = period_calendar(per, name, name, step)
+    joined = calendar.join(per, name, "left")
+    return joined.select(name, *[expr.alias(out) for out, expr in columns.items()])
+
+
+def monthly_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue per month on the gap-free calendar (0 for an empty month), from one pass over the lines."""
+    per = fixed(sales.groupBy(month_of("order_date").alias("month")).agg(revenue_sum().alias("revenue")))
+    return _series(per, "month", "1 month", {"revenue": money_or_zero(F.col("revenue"))})
 
 
 def _growth(series: DataFrame, name: str) -> DataFrame:
@@ -73,11 +101,12 @@ def _growth(series: DataFrame, name: str) -> DataFrame:
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
-    return _growth(_period_revenue(sales, month_of("order_date"), "month", "1 month"), "month")
+    return _growth(monthly_revenue(sales), "month")
 
 
 def quarterly_growth(sales: DataFrame) -> DataFrame:
-    return _growth(_period_revenue(sales, quarter_of("order_date"), "quarter", "3 months"), "quarter")
+    per = fixed(sales.groupBy(quarter_of("order_date").alias("quarter")).agg(revenue_sum().alias("revenue")))
+    return _growth(_series(per, "quarter", "3 months", {"revenue": money_or_zero(F.col("revenue"))}), "quarter")
 
 
 def category_performance(sales: DataFrame) -> DataFrame:
@@ -87,8 +116,8 @@ def category_performance(sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.countDistinct("order_id").alias("orders"),
     )
-    # The grand total is a scalar subquery, computed once.
-    total = sales.agg(F.sum("total_value")).scalar()
+    # One row per category: the total is a window over that small table.
+    total = F.sum("revenue").over(Window.partitionBy())
     return per.withColumn("revenue_share", F.when(total != 0, ratio("revenue", total)))
 
 
@@ -102,31 +131,33 @@ def active_months(sales: DataFrame) -> DataFrame:
     return sales.select("customer_id", month_of("order_date").alias("month")).distinct()
 
 
-def _months(sales: DataFrame) -> DataFrame:
-    return period_calendar(sales.select(month_of("order_date").alias("m")), "m", "month", "1 month")
+def _cohorts(cm: DataFrame) -> DataFrame:
+    return cm.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+
+
+def _acquisition(cm: DataFrame) -> DataFrame:
+    new = _cohorts(cm).groupBy(F.col("cohort_month").alias("month")).agg(F.count(F.lit(1)).alias("new_customers"))
+    calendar = period_calendar(cm, "month", "month", "1 month")
+    return calendar.join(new, "month", "left").select(
+        "month", F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"))
 
 
 def customer_acquisition(sales: DataFrame) -> DataFrame:
-    new = first_purchase(sales).groupBy(F.col("cohort_month").alias("month")).agg(
-        F.count(F.lit(1)).alias("new_customers")
-    )
-    return _months(sales).join(new, "month", "left").select(
-        "month", F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers")
-    )
+    return _acquisition(customer_months(sales))
 
 
-def _retention_counts(sales: DataFrame) -> DataFrame:
+def _retention_counts(cm: DataFrame) -> DataFrame:
     """month, active, previous_active, retained on the gap-free calendar."""
-    act = active_months(sales)
+    act = cm.select("customer_id", "month")
     active = act.groupBy("month").agg(F.count(F.lit(1)).alias("active"))
     # Customers active in a month and in the one before: an equi-join of the
-    # distinct activity pairs with themselves shifted one month.
+    # activity pairs with themselves shifted one month.
     shifted = act.select("customer_id", F.add_months("month", 1).alias("month"))
     retained = act.join(shifted, ["customer_id", "month"]).groupBy("month").agg(
-        F.count(F.lit(1)).alias("retained")
-    )
+        F.count(F.lit(1)).alias("retained"))
+    calendar = period_calendar(cm, "month", "month", "1 month")
     series = (
-        _months(sales).join(active, "month", "left").join(retained, "month", "left")
+        calendar.join(active, "month", "left").join(retained, "month", "left")
         .select("month", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
                 F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained"))
     )
@@ -135,14 +166,14 @@ def _retention_counts(sales: DataFrame) -> DataFrame:
 
 
 def customer_retention(sales: DataFrame) -> DataFrame:
-    return _retention_counts(sales).select(
+    return _retention_counts(customer_months(sales)).select(
         "month", "active", "previous_active", "retained",
         ratio("retained", F.when(F.col("previous_active") != 0, F.col("previous_active"))).alias("retention_rate"),
     )
 
 
 def customer_churn(sales: DataFrame) -> DataFrame:
-    r = _retention_counts(sales)
+    r = _retention_counts(customer_months(sales))
     churned = (F.col("previous_active") - F.col("retained")).cast("bigint")
     return r.select(
         "month", "previous_active", churned.alias("churned"),
@@ -193,7 +224,8 @@ def abc_classification(sales: DataFrame, a: float = 0.80, b: float = 0.95) -> Da
     per = sales.groupBy("products_id").agg(money_or_zero(revenue_sum()).alias("revenue"))
     order = [F.col("revenue").desc(), F.col("products_id").asc()]
     cum = running_total(per, order, "revenue", "_through")
-    with_total = cum.withColumn("_total", sales.agg(money_or_zero(revenue_sum())).scalar())
+    # ``cum`` reads checkpointed slices, so its total is cheap to take again.
+    with_total = cum.withColumn("_total", cum.agg(money_or_zero(F.sum("revenue"))).scalar())
     before = F.col("_through") - F.col("revenue")
     a_lit = F.lit(str(a)).cast("decimal(10,6)")
     b_lit = F.lit(str(b)).cast("decimal(10,6)")
@@ -215,23 +247,20 @@ def category_trend(sales: DataFrame) -> DataFrame:
 
 
 def items_sold(sales: DataFrame) -> DataFrame:
-    per = sales.groupBy(month_of("order_date").alias("month")).agg(F.sum("quantity").alias("units"))
-    return _months(sales).join(per, "month", "left").select(
-        "month", F.coalesce("units", F.lit(0)).cast("bigint").alias("units")
-    )
+    per = fixed(sales.groupBy(month_of("order_date").alias("month")).agg(F.sum("quantity").alias("units")))
+    return _series(per, "month", "1 month", {"units": F.coalesce("units", F.lit(0)).cast("bigint")})
 
 
 def monthly_kpis(sales: DataFrame) -> DataFrame:
-    """One dashboard row per month on the gap-free calendar."""
-    per = sales.groupBy(month_of("order_date").alias("month")).agg(
-        revenue_sum().alias("revenue"),
-        F.countDistinct("order_id").alias("orders"),
-        F.sum("quantity").alias("units"),
+    """One dashboard row per month on the gap-free calendar, all from one pass over the lines."""
+    cm = customer_months(sales)
+    per = cm.groupBy("month").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
     )
-    new = customer_acquisition(sales)
-    ret = _retention_counts(sales)
     return (
-        _months(sales).join(per, "month", "left").join(new, "month", "left").join(ret, "month", "left")
+        _retention_counts(cm).join(per, "month", "left").join(_acquisition(cm), "month", "left")
         .select(
             "month",
             money_or_zero(F.col("revenue")).alias("revenue"),
@@ -246,12 +275,13 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Per first-purchase month, how many of its customers are active k months later."""
-    cohorts = first_purchase(sales)
-    act = active_months(sales).join(cohorts, "customer_id")
+    cm = customer_months(sales).where(F.col("month").isNotNull())
+    cohorts = _cohorts(cm)
+    act = cm.select("customer_id", "month").join(cohorts, "customer_id")
     offset = F.months_between("month", "cohort_month").cast("int")
     active = act.groupBy("cohort_month", offset.alias("month_offset")).agg(F.count(F.lit(1)).alias("active"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = sales.agg(month_of(F.max("order_date"))).scalar()
+    last = cm.agg(F.max("month")).scalar()
     grid = sizes.select(
         "cohort_month", "cohort_size",
         F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))).alias("month_offset"),
@@ -272,13 +302,14 @@ def rfm_segments(sales: DataFrame) -> DataFrame:
     customer whose sales lines all lack an order date has null recency and
     r_score 1.
     """
-    ref = sales.agg(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
-    per = sales.groupBy("customer_id").agg(
+    per = fixed(sales.groupBy("customer_id").agg(
         F.to_date(F.max("order_date")).alias("_last"),
         F.countDistinct("order_id").alias("frequency"),
         money_or_zero(revenue_sum()).alias("monetary"),
-    ).select("customer_id", F.datediff(ref, "_last").alias("recency_days"), "frequency", "monetary")
-    n = sales.agg(F.countDistinct("customer_id")).scalar()
+    ))
+    ref = per.agg(F.date_add(F.max("_last"), 1)).scalar()
+    n = per.agg(F.count(F.lit(1))).scalar()
+    per = per.select("customer_id", F.datediff(ref, "_last").alias("recency_days"), "frequency", "monetary")
     ranked = count_before(per, "frequency", "_f_below")
     ranked = count_before(ranked, "monetary", "_m_below")
     ranked = count_before(ranked, "recency_days", "_r_above", descending=True)
