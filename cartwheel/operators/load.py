@@ -74,6 +74,7 @@ class LoadPlan:
     spec: TableSpec
     checked: DataFrame      # raw lines with check results
     verdicts: DataFrame     # one row per file: lines, bad_lines, first_bad_line, reason
+    changes: DataFrame      # the last accepted row per key, typed
     table: DataFrame        # the upserted table
 
     def rejected(self) -> DataFrame:
@@ -104,4 +105,4 @@ def plan_load(stored: DataFrame, lines: DataFrame, spec: TableSpec,
     accepted = checked.join(good_files, "file_name", "left_semi")
     latest = keep_last(coerce_types(accepted, spec), spec.key, spec.columns)
     table = upsert(stored.select(*spec.columns), latest, spec.key)
-    return LoadPlan(spec=spec, checked=checked, verdicts=verdicts, table=table)
+    return LoadPlan(spec=spec, checked=checked, verdicts=verdicts, changes=latest, table=table)

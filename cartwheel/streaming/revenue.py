@@ -7,8 +7,10 @@ and recomputes only those days from the current tables:
 * order-line files: the days of the orders the lines belong to, before and
   after the change;
 * customer or product files: the days of orders whose customer, or of lines
-  whose product, the file touched (a new parent can turn a dangling line into
-  a sales line).
+  whose product, is new (a new parent can turn a dangling line into a sales
+  line; no customer or product field enters revenue).
+
+A file that changes no day writes no version.
 
 The daily table is versioned; its version for a file is keyed by the table
 and batch id and committed before the file's own batch commits, so a
@@ -25,6 +27,7 @@ from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from cartwheel.functions.columns import day_of
 from cartwheel.operators import marts
+from cartwheel.operators.kpis import fixed
 from cartwheel.schemas import LOAD_ORDER
 from cartwheel.sources.versions import VersionedTable
 
@@ -66,10 +69,13 @@ class DailyRevenueKeeper:
             old_ids = before.join(rows.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
             ids = rows.select("order_id").unionByName(old_ids).distinct()
         elif name == "customers":
-            ids = orders.join(rows.select("customer_id"), "customer_id", "left_semi").select("order_id")
+            # Revenue reads no customer field, so only a new customer can change it.
+            new = rows.select("customer_id").join(before.select("customer_id"), "customer_id", "left_anti")
+            ids = orders.join(new, "customer_id", "left_semi").select("order_id")
         else:
-            ids = t["order_items"].join(rows.select("products_id"), "products_id", "left_semi").select(
-                "order_id").distinct()
+            # Lines carry their own price, so only a new product can change revenue.
+            new = rows.select("products_id").join(before.select("products_id"), "products_id", "left_anti")
+            ids = t["order_items"].join(new, "products_id", "left_semi").select("order_id").distinct()
         return orders.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day")).distinct()
 
     def hook(self, name: str):
@@ -81,7 +87,9 @@ class DailyRevenueKeeper:
                 return
             t = {n: f() for n, f in self.tables.items()}
             t[name] = after
-            days = self._affected_days(name, rows, before, t)
+            days = fixed(self._affected_days(name, rows, before, t))
+            if days.isEmpty():
+                return
             orders = t["orders"].join(days, day_of("order_date").eqNullSafe(days["day"]), "left_semi")
             sales = marts.sales_summary(orders, t["customers"], t["order_items"], t["products"])
             fresh = marts.daily_revenue(sales)

@@ -69,11 +69,11 @@ def test_ingest_survives_restart_and_replay(spark, setup):
 
     # Replaying an applied batch writes nothing and changes nothing.
     table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
-    versions_before = table.versions()
+    versions_before = table.store.versions()
     ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[0], ORDERS.landing_schema), 0, table,
                        {"customer_id": customers.select("customer_id")})
-    assert table.versions() == versions_before
-    assert sorted(table.latest().collect()) == sorted(want.collect())
+    assert table.store.versions() == versions_before
+    assert sorted(table.state().collect()) == sorted(want.collect())
 
 
 def test_running_counts_and_latest_status(spark, setup):
@@ -105,3 +105,23 @@ def test_hourly_counts_close_after_lateness(spark, setup):
     closed = {r.hour_start: r.orders for r in running.closed_hours(spark, f"{root}/hours").collect()}
     # The newest order time is 09:30 on Jan 2; with one hour of lateness only hours ending by 08:30 close.
     assert closed == {dt.datetime(2026, 1, 1, 10): 1, dt.datetime(2026, 1, 1, 11): 1}
+
+
+def test_keyed_versions_merge_changes_and_snapshots(spark, tmp_path):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from cartwheel.sources.versions import KeyedVersions
+
+    schema = StructType([StructField("k", StringType()), StructField("v", StringType())])
+    table = KeyedVersions(spark, str(tmp_path), schema, "k", snapshot_every=3)
+    want = {}
+    for i in range(7):
+        version = f"{i:04d}"
+        changes = spark.createDataFrame([(f"k{j}", f"v{i}") for j in range(i % 4, 5, 2)], schema)
+        full = table.state(before=version).join(changes.select("k"), "k", "left_anti").unionByName(changes)
+        attempt = table.new_attempt(version)
+        snap = table.write_changes(version, attempt, changes, full)
+        table.commit(version, attempt, has_table=snap, has_changes=True)
+        want.update({r.k: r.v for r in changes.collect()})
+        assert {r.k: r.v for r in table.state().collect()} == want
+    assert any(c.has_table for c in table.store.commits())
