@@ -9,9 +9,9 @@ is invalid when
 * ``reference``: a reference has no parent row. Parents match by exact text
   and ``''`` never matches.
 
-A line's kind is the first that applies, in that order. Reference checks are
-equi-joins against the parent's distinct keys, so they shuffle on the key
-like any join and the planner may broadcast a small parent.
+A line's kind is the first that applies, in that order. Reference checks
+join the lines with the parent keys they refer to, found by a semi join of
+the parent's keys with the lines' distinct references.
 """
 
 from __future__ import annotations
@@ -47,8 +47,12 @@ def validate(lines: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame
 
     for col, parent in (parent_keys or {}).items():
         fcol = to_file[col]
-        keys = parent.select(F.col(parent.columns[0]).alias(f"_pk_{col}")).distinct()
-        keys = keys.withColumn(f"_hit_{col}", F.lit(True))
+        # Only parent keys that the lines refer to: a semi join with the
+        # lines' distinct references, which the planner broadcasts when they
+        # are small, so the parent table is filtered where it is read.
+        refs = lines.select(F.col(fcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        found = parent.select(F.col(parent.columns[0]).alias("_ref")).join(refs, "_ref", "left_semi").distinct()
+        keys = found.select(F.col("_ref").alias(f"_pk_{col}"), F.lit(True).alias(f"_hit_{col}"))
         df = df.join(keys, F.col(fcol) == F.col(f"_pk_{col}"), "left").drop(f"_pk_{col}")
 
     first_missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.file_columns])
