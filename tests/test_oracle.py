@@ -45,6 +45,7 @@ CASES = [
     (audits.price_deviation, audits.PRICE_DEVIATION_SQL),
     (audits.late_arrivals, audits.LATE_ARRIVALS_SQL),
     (audits.key_violations, audits.KEY_VIOLATIONS_SQL),
+    (audits.status_changes, audits.STATUS_CHANGES_SQL),
     (analytics_jobs.repeat_purchase_rate, analytics.REPEAT_PURCHASE_RATE_SQL),
     (analytics_jobs.revenue_by_state, analytics.REVENUE_BY_STATE_SQL),
     (analytics_jobs.payment_method_mix, analytics.PAYMENT_METHOD_MIX_SQL),
