@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.parsing import PATTERNS
 from cartwheel.operators.load import plan_load
 from cartwheel.schemas import LOAD_ORDER, SPECS
+from cartwheel.sources.files import read_raw_files
 from cartwheel.sources.storage import fresh_location, table_exists
 from cartwheel.sources.warehouse import (
     ensure_table,
@@ -93,6 +94,19 @@ def load_warehouse(spark: SparkSession, stored: dict[str, DataFrame], landing: d
     return done
 
 
+def load_from_files(spark: SparkSession, raw_root: str, stored_root: str, out_root: str,
+                    names: tuple[str, ...] = LOAD_ORDER) -> dict[str, TableLoad]:
+    """Load raw CSV files below ``<raw_root>/<table>/`` onto the tables at ``stored_root``.
+
+    Files are read with a fixed all-text schema, fields bound by position and
+    lines numbered within each file; the rules are those of ``load_warehouse``.
+    """
+    t = read_warehouse(spark, stored_root)
+    stored = {n: t[n] for n in SPECS}
+    landing = {n: read_raw_files(spark, raw_root, n) for n in names}
+    return load_warehouse(spark, stored, landing, out_root, names)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

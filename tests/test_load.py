@@ -149,3 +149,51 @@ def test_csv_scan_numbers_lines_and_flags_bad_field_counts(spark, tmp_path):
     plan = plan_load(spark.createDataFrame([], ORDERS.schema), raw, ORDERS, None)
     kinds = {r.order_id: r._kind for r in plan.checked.collect()}
     assert kinds == {"o1": None, "o2": "fields", "o3": "fields", "o4": None}
+
+
+def test_csv_line_numbers_across_many_splits(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    # Made-up order file; each line's own number is written into its order_id.
+    lines = ["order_id,customer_id,order_date,status,payment_method"]
+    lines += [f"o{n},c1,2026-01-01 10:00:00,paid,pix" for n in range(2, 3002)]
+    path.write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = scan_csv(spark, str(path), ORDERS)
+        assert raw.rdd.getNumPartitions() > 5
+        got = [(r.order_id, r.line_no) for r in raw.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3000 and all(oid == f"o{n}" for oid, n in got)
+
+
+def test_load_from_csv_files_matches_load_from_lines(spark, base, tmp_path):
+    from cartwheel.plans.warehouse import load_from_files
+    from cartwheel.schemas import SPECS
+    from cartwheel.sources.warehouse import stored_path
+
+    stored_root = tmp_path / "stored"
+    for name, df in base.items():
+        df.write.parquet(stored_path(str(stored_root), SPECS[name]))
+    raw = tmp_path / "raw"
+    # Made-up raw files: two order files and one order-line file with a bad quantity.
+    (raw / "orders" / "2026-01-01").mkdir(parents=True)
+    (raw / "orders" / "2026-01-02").mkdir(parents=True)
+    (raw / "order_items" / "2026-01-02").mkdir(parents=True)
+    (raw / "customers").mkdir()
+    (raw / "products").mkdir()
+    (raw / "orders" / "2026-01-01" / "a.csv").write_text(
+        "order_id,customer_id,order_date,status,payment_method\no2,c1,2026-01-01 10:00:00,paid,pix\n"
+        "o3,c1,2026-01-01 11:00:00,paid,\"card, credit\"\n")
+    (raw / "orders" / "2026-01-02" / "a.csv").write_text(
+        "order_id,customer_id,order_date,status,payment_method\no2,c1,2026-01-01 10:00:00,refunded,pix\n")
+    (raw / "order_items" / "2026-01-02" / "a.csv").write_text(
+        "order_item_id,order_id,product_id,quantity,unit_price,discount\ni2,o2,p1,x,10.00,0.00\n")
+    done = load_from_files(spark, str(raw), str(stored_root), str(tmp_path / "out"))
+    orders = {r.order_id: r for r in done["orders"].table.collect()}
+    assert orders["o2"].status == "refunded" and orders["o3"].payment_method == "card, credit"
+    assert set(orders) == {"o1", "o2", "o3"}
+    assert [r.order_item_id for r in done["order_items"].table.collect()] == ["i1"]
+    rejected = done["order_items"].rejected.collect()
+    assert len(rejected) == 1 and rejected[0].reason == "type" and rejected[0].first_bad_line == 2
