@@ -23,22 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import money_or_zero
-from cartwheel.operators.kpis import revenue_sum
+from cartwheel.operators.kpis import fixed, revenue_sum
 from cartwheel.sources.storage import shared_dir
 
 
 def baskets(sales: DataFrame) -> DataFrame:
-    """One row per order with sales lines: ``items``, its distinct products in text order."""
+    """One row per order with sales lines: ``items``, its distinct products in text order.
+
+    Mining reads the baskets several times (count, FP-growth), so callers
+    checkpoint them once.
+    """
     return sales.where(F.col("products_id").isNotNull()).groupBy("order_id").agg(
         F.array_sort(F.collect_set("products_id")).alias("items"))
 
 
-def _itemsets(sales: DataFrame, min_count: float) -> tuple[DataFrame, F.Column]:
-    """Itemsets in at least ``min_count`` baskets, and the basket count as a scalar."""
-    b = baskets(sales)
+def _itemsets(b: DataFrame, min_count: float) -> tuple[DataFrame, F.Column]:
+    """Itemsets in at least ``min_count`` of the baskets ``b``, and the basket count."""
     n = b.count()
     if n == 0:
-        empty = sales.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+        empty = b.sparkSession.createDataFrame([], "items array<string>, freq bigint")
         return empty, F.lit(0)
     # FP-growth keeps sets with freq >= ceil(minSupport * n); aim half a basket
     # low so rounding never drops a set at the threshold, then filter exactly.
@@ -50,7 +53,7 @@ def _itemsets(sales: DataFrame, min_count: float) -> tuple[DataFrame, F.Column]:
 
 def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    sets, n = _itemsets(sales, min_orders)
+    sets, n = _itemsets(fixed(baskets(sales)), min_orders)
     return sets.where(F.size("items") == 2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
         F.col("freq").alias("orders"), (F.col("freq") / n).alias("support"))
@@ -58,8 +61,9 @@ def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
 
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Product sets contained in at least ``min_support`` of all baskets."""
-    n = baskets(sales).count()
-    sets, total = _itemsets(sales, math.ceil(min_support * n - 1e-9) if n else 1)
+    b = fixed(baskets(sales))
+    n = b.count()
+    sets, total = _itemsets(b, math.ceil(min_support * n - 1e-9) if n else 1)
     return sets.select("items", F.col("freq").alias("orders"), (F.col("freq") / total).alias("support")).where(
         F.col("support") >= min_support)
 

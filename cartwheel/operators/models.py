@@ -35,13 +35,23 @@ CHURN_FEATURES = ["recency", "frequency", "log_spend", "tenure", "recent_orders"
 VALUE_FEATURES = ["recency", "frequency", "spend", "tenure", "recent_orders", "recent_spend"]
 
 
-def customer_features(sales: DataFrame, cutoff: F.Column, window_days: int = 90) -> DataFrame:
-    """Per customer with sales before ``cutoff`` (a date): features from those sales only."""
-    day = day_of("order_date")
-    before = sales.where(day < cutoff)
+def order_history(sales: DataFrame) -> DataFrame:
+    """One row per (customer_id, order_id): the order's day and value, checkpointed.
+
+    Features, labels and the cutoff all come from this order-level table, so
+    the sales lines are read once per model.
+    """
+    return fixed(sales.groupBy("customer_id", "order_id").agg(
+        F.min(day_of("order_date")).alias("day"), revenue_sum().alias("value")))
+
+
+def customer_features(orders: DataFrame, cutoff: F.Column, window_days: int = 90) -> DataFrame:
+    """Per customer with orders before ``cutoff`` (a date): features from those orders only."""
+    day = F.col("day")
+    before = orders.where(day < cutoff)
     recent = day >= F.date_sub(cutoff, window_days)
-    spend = F.coalesce(revenue_sum(), F.lit(0)).cast("double")
-    recent_spend = F.coalesce(F.sum(F.when(recent, F.col("total_value"))), F.lit(0)).cast("double")
+    spend = F.coalesce(F.sum("value"), F.lit(0)).cast("double")
+    recent_spend = F.coalesce(F.sum(F.when(recent, F.col("value"))), F.lit(0)).cast("double")
     feats = before.groupBy("customer_id").agg(
         F.datediff(cutoff, F.max(day)).cast("double").alias("recency"),
         F.countDistinct("order_id").cast("double").alias("frequency"),
@@ -54,21 +64,20 @@ def customer_features(sales: DataFrame, cutoff: F.Column, window_days: int = 90)
         "log_recent_spend", F.log1p(F.greatest("recent_spend", F.lit(0.0))))
 
 
-def outcomes(sales: DataFrame, start: F.Column, days: int = 90) -> DataFrame:
+def outcomes(orders: DataFrame, start: F.Column, days: int = 90) -> DataFrame:
     """Per customer buying in [start, start + days): whether they bought and how much."""
-    day = day_of("order_date")
-    inside = sales.where((day >= start) & (day < F.date_add(start, days)))
+    inside = orders.where((F.col("day") >= start) & (F.col("day") < F.date_add(start, days)))
     return inside.groupBy("customer_id").agg(
-        F.lit(1.0).alias("bought"), F.coalesce(revenue_sum(), F.lit(0)).cast("double").alias("future_spend"))
+        F.lit(1.0).alias("bought"), F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("future_spend"))
 
 
-def _last_day(sales: DataFrame) -> F.Column:
-    return sales.agg(F.max(day_of("order_date"))).scalar()
+def _last_day(orders: DataFrame) -> F.Column:
+    return orders.agg(F.max("day")).scalar()
 
 
-def _labelled(sales: DataFrame, cutoff: F.Column, days: int) -> DataFrame:
-    feats = customer_features(sales, cutoff, days)
-    return feats.join(outcomes(sales, cutoff, days), "customer_id", "left").fillna(
+def _labelled(orders: DataFrame, cutoff: F.Column, days: int) -> DataFrame:
+    feats = customer_features(orders, cutoff, days)
+    return feats.join(outcomes(orders, cutoff, days), "customer_id", "left").fillna(
         {"bought": 0.0, "future_spend": 0.0})
 
 
@@ -85,22 +94,24 @@ def churn_prediction(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     customers as of ``cutoff - horizon_days``, labelled by whether they bought
     before the cutoff.
     """
-    cutoff = F.date_sub(_last_day(sales), horizon_days)
-    train = _labelled(sales, F.date_sub(cutoff, horizon_days), horizon_days).withColumnRenamed("bought", "label")
+    orders = order_history(sales)
+    cutoff = F.date_sub(_last_day(orders), horizon_days)
+    train = _labelled(orders, F.date_sub(cutoff, horizon_days), horizon_days).withColumnRenamed("bought", "label")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     model = Pipeline(stages=_assembled(CHURN_FEATURES, [lr])).fit(train)
-    scored = model.transform(customer_features(sales, cutoff, horizon_days))
+    scored = model.transform(customer_features(orders, cutoff, horizon_days))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"))
 
 
 def customer_value_prediction(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Predicted spend of each buying customer over the ``horizon_days`` after the last sale."""
-    last = _last_day(sales)
-    train = _labelled(sales, F.date_sub(F.date_add(last, 1), horizon_days), horizon_days).withColumnRenamed(
+    orders = order_history(sales)
+    last = _last_day(orders)
+    train = _labelled(orders, F.date_sub(F.date_add(last, 1), horizon_days), horizon_days).withColumnRenamed(
         "future_spend", "label")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=_assembled(VALUE_FEATURES, [lr])).fit(train)
-    scored = model.transform(customer_features(sales, F.date_add(last, 1), horizon_days))
+    scored = model.transform(customer_features(orders, F.date_add(last, 1), horizon_days))
     return scored.select("customer_id", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"))
 
 
