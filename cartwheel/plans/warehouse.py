@@ -24,7 +24,7 @@ from cartwheel.functions.parsing import PATTERNS
 from cartwheel.operators.load import plan_load
 from cartwheel.schemas import LOAD_ORDER, SPECS
 from cartwheel.sources.files import read_raw_files
-from cartwheel.sources.storage import fresh_location, table_exists
+from cartwheel.sources.storage import fresh_location
 from cartwheel.sources.warehouse import (
     ensure_table,
     read_landing_all,
@@ -168,7 +168,7 @@ def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "TableLoad", "ensure_tables", "landing_violations", "load_all", "load_customers", "load_order_items",
-    "load_orders", "load_products", "load_table", "load_warehouse", "rejected_files", "table_exists",
+    "load_from_files", "load_orders", "load_products", "load_table", "load_warehouse", "rejected_files",
 ]
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SPECS, TableSpec
+from cartwheel.schemas import SPECS, TableSpec
 
 
 def stored_path(root: str, spec: TableSpec) -> str:
@@ -89,6 +89,6 @@ def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> bool:
 
 
 __all__ = [
-    "CUSTOMERS", "ORDERS", "ORDER_ITEMS", "PRODUCTS", "Tables", "ensure_table", "landing_path",
+    "Tables", "ensure_table", "landing_path",
     "read_landing", "read_landing_all", "read_table", "read_warehouse", "scan_table", "stored_path",
 ]
