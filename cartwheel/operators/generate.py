@@ -1,6 +1,6 @@
 """Synthetic order data at any size.
 
-Generated tables follow the sample data's shapes: numbered names and
+Generated tables have these shapes: numbered names and
 e-mails, six states and six cities drawn independently, four categories,
 prices of 20 to 1500 with two decimals, orders up to 90 days before
 ``as_of``, four statuses and four payment methods, one to three lines per
@@ -21,7 +21,7 @@ from cartwheel.functions.random import choice, draw, uniform_int, uuid_text
 from cartwheel.operators.ordered import dense_index
 from cartwheel.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
-# Value domains of the sample data.
+# Value domains of generated states, cities, categories, statuses and payment methods.
 STATES = ["PR", "SP", "RJ", "RS", "SC", "MG"]
 CITIES = ["Curitiba", "São Paulo", "Rio", "Porto Alegre", "Florianópolis", "Belo Horizonte"]
 CATEGORIES = ["Eletrônicos", "Casa", "Esporte", "Moda"]
