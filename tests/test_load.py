@@ -1,4 +1,8 @@
-"""Load rules on small made-up raw files."""
+"""Load rules on small made-up raw files.
+
+Every customer, product, order and line below is invented for the tests;
+the invalid values are deliberately malformed.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +27,7 @@ def stored(spark, spec, rows):
 
 @pytest.fixture()
 def base(spark):
+    # Made-up stored tables: one customer, product, order and line.
     customers = stored(spark, CUSTOMERS, [("c1", "Ana", None, dt.date(2025, 1, 1), "Brasil", "SP", "Rio")])
     products = stored(spark, PRODUCTS, [("p1", "SKU-00001", "Lamp", "Casa", Decimal("100.00"))])
     orders = stored(spark, ORDERS, [("o1", "c1", dt.datetime(2025, 9, 30, 23, 59, 59, 999999), "paid", "pix")])
@@ -38,6 +43,7 @@ def run(spark, base, landing, scratch, names):
 
 
 def test_last_line_wins_and_untouched_rows_stay(spark, base, scratch):
+    # Made-up raw order lines; o2 appears twice in one file.
     landing = {"orders": lines(spark, ORDERS, [
         ("raw/orders/2026-01-01/a.csv", 2, "o2", "c1", "2026-01-01 10:00:00", "paid", "card"),
         ("raw/orders/2026-01-01/a.csv", 3, "o2", "c1", "2026-01-01 10:00:00.5", "refunded", "card"),
@@ -51,6 +57,7 @@ def test_last_line_wins_and_untouched_rows_stay(spark, base, scratch):
 
 
 def test_invalid_line_rejects_whole_file_even_if_overwritten(spark, base, scratch):
+    # Made-up raw files with a deliberately bad timestamp, an unknown customer and a missing field.
     landing = {"orders": lines(spark, ORDERS, [
         ("raw/orders/2026-01-01/a.csv", 2, "o3", "c1", "2026-01", "paid", "card"),
         ("raw/orders/2026-01-01/a.csv", 3, "o3", "c1", "2026-01-01 10:00:00", "paid", "card"),
@@ -68,6 +75,7 @@ def test_invalid_line_rejects_whole_file_even_if_overwritten(spark, base, scratc
                     ("c.csv", "payment_method", None)}
 
 
+# Made-up raw field values, some deliberately malformed.
 @pytest.mark.parametrize("raw,ok", [
     ("3", True), (" 3 ", True), ("x", False), ("3.0", False), ("", False), (" ", False), ("99999999999", False),
 ])
@@ -78,6 +86,7 @@ def test_quantity_parsing(spark, base, scratch, raw, ok):
     assert ("i9" in {r.order_item_id for r in out.collect()}) == ok
 
 
+# Made-up money values, some deliberately malformed.
 @pytest.mark.parametrize("raw,ok", [
     ("12.30", True), ("12.3", True), ("-1", True), ("1.005", False), ("12,50", False), ("R$ 10,00", False),
     ("", False), ("12.", False),
@@ -88,6 +97,7 @@ def test_money_parsing(spark, base, scratch, raw, ok):
     assert ("p9" in {r.products_id for r in out.collect()}) == ok
 
 
+# Made-up dates, some deliberately impossible or malformed.
 @pytest.mark.parametrize("raw,ok", [
     ("2025-02-28", True), ("2024-02-29", True), ("2025-02-29", False), ("2025-13-01", False),
     ("01/02/2025", False), ("ontem", False), ("", False), ("2025-10", False),
