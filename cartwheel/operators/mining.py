@@ -68,32 +68,34 @@ def frequent_itemsets(sales: DataFrame, min_support: float = 0.002) -> DataFrame
         F.col("support") >= min_support)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``vertex`` and ``component``, the smallest vertex reachable from it, for every vertex on an edge."""
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``vertex`` and ``component``, the smallest vertex reachable from it, for every vertex on an edge.
+
+    Every round a vertex takes the smallest label among its neighbours and then
+    its label's own label, so a chain of n links settles in about log n rounds.
+    Rounds go on until no label changes.
+    """
     shared_dir(edges.sparkSession)
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
-        F.col("a").alias("vertex"), "label").checkpoint()
-    for _ in range(max_rounds):
-        # Each vertex takes the smallest label among itself and its neighbours.
-        offered = both.join(labels.select(F.col("vertex").alias("b"), F.col("label").alias("offer")), "b").groupBy(
-            "a").agg(F.min("offer").alias("offer"))
-        new = labels.join(offered.select(F.col("a").alias("vertex"), "offer"), "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.select("vertex", F.col("label").alias("old")), "vertex").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
+        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct().checkpoint()
+    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("vertex"), F.least("a", "b").alias("component")).checkpoint()
+    while True:
+        offered = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy(
+            F.col("a").alias("vertex")).agg(F.min("component").alias("offer"))
+        nearer = labels.join(offered, "vertex").select(
+            "vertex", F.col("component").alias("old"), F.least("component", "offer").alias("component"))
+        ahead = nearer.select(F.col("vertex").alias("component"), F.col("component").alias("next"))
+        jumped = nearer.join(ahead, "component").select("vertex", "old", F.col("next").alias("component")).checkpoint()
+        labels = jumped.drop("old")
+        if jumped.where("component <> old").isEmpty():
+            return labels
 
 
 def product_affinity_components(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     pairs = product_pairs(sales, min_orders)
     comps = connected_components(pairs, "product_a", "product_b")
-    return comps.select(F.col("vertex").alias("products_id"), "component")
+    return comps.withColumnRenamed("vertex", "products_id")
 
 
 def _nearest(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
