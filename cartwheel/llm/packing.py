@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tokens import WordEncoder, slices, text_array
+from cartwheel.llm.tokens import slices, text_array, word_encoder
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, loss_tokens bigint")
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), p
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         next_id = TaskContext.get().partitionId() << 40
         waiting = 0
         texts: list[bytes] = []

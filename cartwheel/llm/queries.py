@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import archive, mixing, packing, quality, token_files
+from cartwheel.llm import archive, mixing, near_duplicates, packing, quality, token_files
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.sources.storage import fresh_location
 
@@ -44,3 +44,8 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of the sources at target weights takes of every document."""
     return mixing.mix_report(_table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and which one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tokens import WordEncoder, slices, text_array
+from cartwheel.llm.tokens import slices, text_array, word_encoder
 
 SKIPPABLE_FRAME, SEEKABLE_MAGIC, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, location: str, frame_byte
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = TaskContext.get().partitionId()
-        encoder, compressor = WordEncoder(tokenizer), zstandard.ZstdCompressor()
+        encoder, compressor = word_encoder(tokenizer), zstandard.ZstdCompressor()
         path = f"{location}/ids/{file:06d}-{uuid.uuid4().hex}.zst"
         store, local = fs.FileSystem.from_uri(path)
         rows, frames, before, out = [], [], 0, None

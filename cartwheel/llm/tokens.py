@@ -1,22 +1,32 @@
 """Token ids of whole texts.
 
-``WordEncoder`` runs a tokenizer whose tokens never cross white space over the
-distinct words of a batch and assembles the texts' ids from them, which gives
-the same ids as encoding each text and costs a fraction of the time.
+``WordEncoder`` runs the tokenizer over the distinct words of a batch and
+assembles the texts' ids from them, which gives the same ids as encoding each
+text and costs a fraction of the time. It is for tokenizers that ignore case
+and white space and encode letters apart from symbols.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from cartwheel.llm.arrow import row_blocks
 
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Letters that are one character in either case, then ASCII symbols other than the apostrophe, which can
+# start a contraction.
+LETTERS_THEN_SYMBOLS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
 
 def default_tokenizer() -> str:
     """Path of the tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -42,17 +52,35 @@ class WordEncoder:
     At most ``max_words`` distinct words are remembered between batches.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {c: as_bytes(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _part(self, part: str) -> bytes:
+        """Ids of letters alone or symbols alone, which the model encodes without any preparation."""
+        code = self.parts.get(part)
+        if code is None:
+            code = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+        return code
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
             self.known.clear()
-        for i in range(0, len(words), 10_000):
-            part = words[i:i + 10_000]
+            self.parts = {"": b""}
+        others = []
+        for word in words:
+            plain = LETTERS_THEN_SYMBOLS.fullmatch(word)
+            if plain:
+                self.known[word] = self._part(plain[1].lower().translate(self.byte_letters)) + self._part(plain[2])
+            else:
+                others.append(word)
+        for i in range(0, len(others), 10_000):
+            part = others[i:i + 10_000]
             for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(code.ids, "<u4").tobytes()
 
@@ -81,10 +109,14 @@ class WordEncoder:
         return with_end, ends - upto[bounds[:-1]] + 1
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder for a tokenizer file, which keeps its words between tasks."""
+    return WordEncoder(path)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
     """Parts of ``batch`` whose texts hold about ``max_bytes``, at least a row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // max_bytes
-    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else [0]
-    for a, b in zip(edges, edges[1:]):
+    for a, b in row_blocks(sizes, max_bytes):
         yield batch.slice(a, b - a)
