@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import archive, mixing, near_duplicates, packing, quality, token_files
+from cartwheel.llm import archive, mixing, near_duplicates, packing, quality, substrings, token_files
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.sources.storage import fresh_location
 
@@ -49,3 +49,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, and which one to keep."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and a digest of the others."""
+    return substrings.repeat_report(_table(spark, root, "documents"))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cartwheel.llm.arrow import row_blocks
+from cartwheel.llm.arrow import gather, row_blocks
 
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,12 +40,6 @@ def text_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions ``start, start + 1, ...`` of every (start, length), one after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 class WordEncoder:
     """Encodes texts without special tokens and appends ``END_ID`` to each.
 
