@@ -7,8 +7,10 @@ production parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.llm import archive, mixing, near_duplicates, packing, quality, substrings, token_files
+from cartwheel.llm import (archive, language_model, mixing, near_duplicates, neighbours, packing, quality, substrings,
+                           token_files, toxicity)
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.sources.storage import fresh_location
 
@@ -54,3 +56,19 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document repeat a passage of an earlier one, and a digest of the others."""
     return substrings.repeat_report(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learnt from part of the labels."""
+    return toxicity.toxicity_report(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a model that a fifth of them is held out from."""
+    return language_model.language_scores(
+        _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
