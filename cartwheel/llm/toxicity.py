@@ -97,7 +97,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps:
     rows = []
     for buckets, times, label in bags:
         share = times * weight[buckets]
-        rows.append((buckets, share / max(share.sum(), 1e-9), label))
+        rows.append((buckets, (share / max(share.sum(), 1e-9)).astype(np.float32), label))
 
     rng = np.random.default_rng(seed)
     scale = 100.0  # averages over thousands of n-grams are small
@@ -128,7 +128,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps:
     return Model(embed @ toward * scale, weight, float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> Model:
     """Train on the ``text`` of ``docs`` and the ``toxic`` mark (0 or 1) that ``labels`` gives their ``doc_id``.
 
     At most ``max_documents`` labels are used, chosen by a hash of the id; a
@@ -173,7 +173,7 @@ def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
-                    max_documents: int = 6000) -> DataFrame:
+                    max_documents: int = 2500) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
 
     Labels of held-out documents are never used.
@@ -183,7 +183,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_documents: int = 6000) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_documents: int = 2500) -> DataFrame:
     """The rows of ``docs`` whose score stays below ``threshold``, with all their columns."""
     learned = fit(docs, labels.where(~held_out(F.col("doc_id"))), max_documents)
     model = docs.sparkSession.sparkContext.broadcast(learned)
