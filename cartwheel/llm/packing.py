@@ -59,7 +59,7 @@ def pack_block(pool: Pool, limits: Limits) -> list[list[tuple[int, int, int]]]:
             n = _fit(start[d], pool.total[d], pool.prompt[d], limits.tokens, limits.loss_tokens)
             if n < limits.tokens:
                 break
-            sequences.append([(int(d), int(start[d]), n)])
+            sequences.append([(int(d), int(start[d]), int(n))])
             start[d] += n
     needs = np.stack([pool.total - start, np.ones(len(start), np.int64),
                       pool.total - np.maximum(start, pool.prompt)], axis=1).astype(float)
@@ -112,7 +112,7 @@ def _halves(pieces: list[tuple[int, int, int]], tokens: int) -> Iterator[list[tu
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), prompt: str | None = None,
-                   block_tokens: int = 8_000_000, block_docs: int = 4096) -> DataFrame:
+                   block_tokens: int = 4_000_000, block_docs: int = 4096) -> DataFrame:
     """Pack the whole ``text`` of every row of ``docs`` into sequences; one row per piece.
 
     ``prompt`` names a text column that precedes ``text`` and bears no loss, as

@@ -46,7 +46,7 @@ class WordEncoder:
     At most ``max_words`` distinct words are remembered between batches.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
@@ -109,7 +109,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
     """Parts of ``batch`` whose texts hold about ``max_bytes``, at least a row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     for a, b in row_blocks(sizes, max_bytes):

@@ -82,7 +82,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["buckets", "times", "toxic"])
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps: int = 600, batch: int = 64,
+def train(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps: int = 400, batch: int = 64,
           rate: float = 0.02, decay: float = 1e-3, seed: int = 3) -> Model:
     """Fit embeddings of ``size`` numbers and a softmax over two classes by Adam."""
     if len({label for _, _, label in bags}) < 2:
