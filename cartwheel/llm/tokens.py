@@ -46,7 +46,7 @@ class WordEncoder:
     At most ``max_words`` distinct words are remembered between batches.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrow import mix
+from cartwheel.llm.arrow import mix, row_blocks
 from cartwheel.llm.tokens import slices, text_array
 
 BUCKETS = 1 << 16
@@ -143,8 +143,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> Model:
     return train([(np.asarray(b.values), np.asarray(t.values), y) for b, t, y in zip(*columns)])
 
 
-def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
+def score_texts(model: Model, texts: pa.Array, block_bytes: int = 2 << 20) -> np.ndarray:
     """Probability of being toxic for each text; an empty text has the bias alone."""
+    blocks = row_blocks(pc.binary_length(texts).to_numpy(zero_copy_only=False), block_bytes)
+    return np.concatenate([np.zeros(0), *(_score_block(model, texts.slice(a, b - a)) for a, b in blocks)])
+
+
+def _score_block(model: Model, texts: pa.Array) -> np.ndarray:
     words, at, bounds = _coded_words(texts)
     buckets, owners = subwords(words)
     total = np.bincount(owners, model.weight[buckets] * model.value[buckets], len(words) + 1)
