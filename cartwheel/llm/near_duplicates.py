@@ -151,15 +151,22 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     labels = connected_components(links, "a", "b")
     labelled = members.join(labels.withColumnRenamed("vertex", "row"), "row", "left").withColumn(
         "label", F.coalesce("component", "row")).drop("component").checkpoint()
+    labelled = labelled.join(classes.select("row", "left", "right"), "row")
     centre = labelled.join(typical.select("key", F.col("b").alias("row")), ["key", "row"]).select(
         "key", F.col("row").alias("centre"), F.col("label").alias("main"))
     placed = labelled.join(centre, "key")
-    outside = placed.where("label <> main").select("key", F.col("row").alias("a"), "n", "c", F.col("label").alias("la"))
+    outside = placed.where("label <> main").select("key", F.col("row").alias("a"), "n", "c", F.col("label").alias("la"),
+                                                  F.col("left").alias("left_a"), F.col("right").alias("right_a"))
     rest = placed.where("row <> centre").select(
         "key", F.col("row").alias("b"), F.col("n").alias("n2"), F.col("c").alias("c2"), F.col("label").alias("lb"),
-        (F.col("label") == F.col("main")).alias("inside"))
+        (F.col("label") == F.col("main")).alias("inside"), F.col("left").alias("left_b"), F.col("right").alias("right_b"))
+    # A pair may meet in many tables; the first bands that it shares name the one where it counts.
+    first = lambda x: F.array_position(F.zip_with(f"{x}_a", f"{x}_b", lambda p, q: p == q), True).cast("int") - 1
+    own_table = F.col("key") == F.xxhash64(
+        first("left"), F.get("left_a", first("left")), first("right"), F.get("right_a", first("right")))
     late = outside.join(rest, "key").where(
-        (F.col("la") != F.col("lb")) & (F.col("inside") | (F.col("a") < F.col("b"))) & possible).select("a", "b").distinct()
+        (F.col("la") != F.col("lb")) & (F.col("inside") | (F.col("a") < F.col("b"))) & possible & own_table).select(
+        "a", "b").distinct()
     return links.unionByName(_verified(late, sets, percent))
 
 

@@ -26,13 +26,15 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwheel.llm.tokens import slices, text_array, word_encoder
 
 SKIPPABLE_FRAME, SEEKABLE_MAGIC, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 
-FRAME_SCHEMA = ("file long, path string, frame long, first_doc long, last_doc long, docs long, tokens long, "
-                "tokens_before long")
+FRAME_FIELDS = pa.schema([
+    pa.field(name, pa.string() if name == "path" else pa.int64())
+    for name in ("file", "path", "frame", "first_doc", "last_doc", "docs", "tokens", "tokens_before")])
 
 
 def checksum(content: bytes) -> int:
@@ -119,10 +121,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, location: str, frame_byte
         if out is not None:
             out.write(seek_table(frames))
             out.close()
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=[c.split()[0] for c in FRAME_SCHEMA.split(", ")]),
-                                             preserve_index=False)
+            yield pa.RecordBatch.from_pylist([dict(zip(FRAME_FIELDS.names, row)) for row in rows], FRAME_FIELDS)
 
-    ordered.mapInArrow(write, FRAME_SCHEMA).write.parquet(f"{location}/frames")
+    ordered.mapInArrow(write, from_arrow_schema(FRAME_FIELDS)).write.parquet(f"{location}/frames")
     return read_frames(docs.sparkSession, location)
 
 
