@@ -1,11 +1,11 @@
 """Basket mining and customer segmentation.
 
-* ``product_pairs`` and ``frequent_itemsets`` mine baskets (the distinct
-  products of each order's sales lines) with Spark ML's parallel FP-growth,
-  which grows conditional pattern trees per item instead of listing every
-  pair in every basket.
+* ``product_pairs`` joins the distinct products of each order with each other,
+  after dropping products too rare to be in a pair.
+* ``frequent_itemsets`` mines the same baskets with Spark ML's parallel
+  FP-growth.
 * ``product_affinity_components`` labels the connected groups of the pair
-  graph by repeated minimum-label propagation over the edge table,
+  graph by repeatedly taking the smallest label among neighbours,
   checkpointing each round.
 * ``customer_segments_kmeans`` runs Spark ML k-means and then exact Lloyd
   rounds until assignments stop changing, so every centre is the mean of its
@@ -53,10 +53,15 @@ def _itemsets(b: DataFrame, min_count: float) -> tuple[DataFrame, F.Column]:
 
 def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    sets, n = _itemsets(fixed(baskets(sales)), min_orders)
-    return sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("freq").alias("orders"), (F.col("freq") / n).alias("support"))
+    items = fixed(sales.where(F.col("products_id").isNotNull()).select("order_id", "products_id").distinct())
+    n = items.select("order_id").distinct().count()
+    # A product in fewer orders than that is in no pair.
+    common = items.groupBy("products_id").count().where(F.col("count") >= min_orders).select("products_id")
+    left = items.join(common, "products_id")
+    right = left.select("order_id", F.col("products_id").alias("product_b"))
+    return left.withColumnRenamed("products_id", "product_a").join(right, "order_id").where(
+        "product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
+        F.col("orders") >= min_orders).withColumn("support", F.col("orders") / F.lit(n))
 
 
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.002) -> DataFrame:
@@ -105,7 +110,7 @@ def _nearest(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame
     return points.withColumn("segment", F.array_min(F.array(*dists))["i"])
 
 
-def customer_segments_kmeans(sales: DataFrame, k: int = 5, seed: int = 1, max_rounds: int = 100) -> DataFrame:
+def customer_segments_kmeans(sales: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """``k`` behaviour segments over x = ln(1 + revenue), y = ln(1 + distinct orders).
 
     Revenue below zero counts as zero so the logarithm is defined. Only the k
@@ -128,16 +133,16 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 5, seed: int = 1, max_ro
     model = KMeans(k=kk, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     assigned = _nearest(points, centres).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = {r.segment: (r.cx, r.cy) for r in assigned.groupBy("segment").agg(
             F.avg("x").alias("cx"), F.avg("y").alias("cy")).collect()}
         if len(means) < kk:
-            # Re-seed an empty segment at the point farthest from its centre.
+            # Empty segments start again at the distinct points farthest from their centres.
             cen = F.element_at(F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in centres]), F.col("segment") + 1)
-            far = assigned.withColumn("_d", (F.col("x") - cen[0]) ** 2 + (F.col("y") - cen[1]) ** 2)
-            spot = far.orderBy(F.col("_d").desc()).select("x", "y").first()
-            missing = [i for i in range(kk) if i not in means][0]
-            means[missing] = (spot.x, spot.y)
+            far = assigned.groupBy("x", "y").agg(F.max((F.col("x") - cen[0]) ** 2 + (F.col("y") - cen[1]) ** 2).alias("_d"))
+            missing = [i for i in range(kk) if i not in means]
+            spots = far.orderBy(F.col("_d").desc(), "x", "y").limit(len(missing)).collect()
+            means |= {i: (spot.x, spot.y) for i, spot in zip(missing, spots)}
         new_centres = [means[i] for i in range(kk)]
         reassigned = _nearest(points, new_centres).checkpoint()
         moved = reassigned.join(assigned.select("customer_id", F.col("segment").alias("_old")), "customer_id").where(

@@ -206,3 +206,15 @@ def test_running_helpers_match_brute_force(spark, slices):
         times = sorted(t for (cc, t) in gaps if cc == c)
         assert gaps[(c, times[0])] is None
         assert all(gaps[(c, b)] == (b - a).total_seconds() for a, b in zip(times, times[1:]))
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(150).selectExpr("id as src", "id + 1 as dst")
+    found = mining.connected_components(edges)
+    assert found.count() == 151 and found.where("component <> 0").isEmpty()
+
+
+def test_pairs_of_large_baskets(spark):
+    sales = spark.range(5).crossJoin(spark.range(30).withColumnRenamed("id", "p")).selectExpr(
+        "cast(id as string) as order_id", "lpad(p, 2, '0') as products_id")
+    assert mining.product_pairs(sales).where("orders = 5 and support = 1").count() == 435

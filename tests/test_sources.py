@@ -14,10 +14,11 @@ def test_read_raw_binds_fields_by_position(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     # Made-up customers file whose header names differ from the table's.
     (tmp_path / "raw" / "customers.csv").write_text(
-        "id,nome,mail,cadastro,pais,uf,cidade\nc1,Ana,,2025-01-02,Brasil,SP,\"São Paulo\"\nc2,\"Bia, Jr\",b@x,2025-02-03,BR,RJ,\"\"\n")
+        "id,nome,mail,cadastro,pais,uf,cidade\nc1,Ana,,2025-01-02,Brasil,SP,\"São Paulo\"\nc2,\"Bia, Jr\",b@x,2025-02-03,BR,RJ,\"\"\nc3,Caio\n")
     rows = {r.customer_id: r for r in read_raw(spark, f"file://{tmp_path}", "customers").collect()}
-    assert rows["c1"].name == "Ana" and rows["c1"].email is None and rows["c1"].line_no == 2
+    assert rows["c1"].name == "Ana" and rows["c1"].email == "" and rows["c1"].line_no == 2
     assert rows["c2"].name == "Bia, Jr" and rows["c2"].city == "" and rows["c2"].signup_date == "2025-02-03"
+    assert rows["c3"].name == "Caio" and rows["c3"].city is None
     assert set(CUSTOMERS.file_columns) <= set(rows["c1"].asDict())
 
 
