@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import month_of, money_or_zero, quarter_of, ratio
 from cartwheel.operators.calendar import period_calendar
-from cartwheel.operators.marts import SALES_SUMMARY_SQL
+from cartwheel.operators.marts import SALES_COLUMNS, sales_sql
 from cartwheel.operators.ordered import count_before, running_total
 from cartwheel.sources.storage import shared_dir
 
@@ -328,7 +328,7 @@ def rfm_segments(sales: DataFrame) -> DataFrame:
 
 
 
-_SALES = f"sales AS ({SALES_SUMMARY_SQL})"
+_SALES = f"sales AS ({sales_sql()})"
 _MONTHS = """cal AS (
   SELECT gs::DATE AS month
   FROM generate_series(
@@ -345,7 +345,7 @@ s AS (SELECT cal.month, COALESCE(a.active, 0) AS active, COALESCE(r.retained, 0)
 s2 AS (SELECT month, active, COALESCE(LAG(active) OVER (ORDER BY month), 0) AS previous_active, retained FROM s)"""
 
 SALES_IN_PERIOD_SQL = f"""WITH {_SALES}
-SELECT * FROM sales
+SELECT {', '.join(SALES_COLUMNS)} FROM sales
 WHERE order_date >= TIMESTAMP '2025-09-01 00:00:00' AND order_date < TIMESTAMP '2026-01-01 00:00:00'"""
 
 TOTAL_REVENUE_SQL = f"WITH {_SALES} SELECT COALESCE(SUM(total_value), 0) AS revenue FROM sales"

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.validate import file_verdicts, validate, violations
@@ -63,8 +63,10 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, column: str, parent_key: str) -> DataFrame:
     """Child rows whose non-null ``column`` has no parent row (exact text)."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    # Child rows meet only the references without a parent, so a parent with many children costs nothing.
+    references = child.select(column).where(F.col(column).isNotNull()).distinct()
+    missing = references.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    return child.join(missing, column, "left_semi")
 
 
 @dataclass
@@ -106,3 +108,53 @@ def plan_load(stored: DataFrame, lines: DataFrame, spec: TableSpec,
     latest = keep_last(coerce_types(accepted, spec), spec.key, spec.columns)
     table = upsert(stored.select(*spec.columns), latest, spec.key)
     return LoadPlan(spec=spec, checked=checked, verdicts=verdicts, changes=latest, table=table)
+
+
+def _as_text(column: str, spec: TableSpec) -> Column:
+    """A value as text; timestamps always have six digits after the second."""
+    if spec.typed.get(column) == "timestamp":
+        return F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(column).cast("string")
+
+
+def changed_values(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per non-key value that differs between two versions of a keyed table.
+
+    A key that ``before`` lacks is an insert, with a row for every column.
+    """
+    columns = [c for c in spec.columns if c != spec.key]
+
+    def values(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(spec.key).alias(f"{name}_key"), F.struct(
+            *[_as_text(c, spec).alias(c) for c in columns]).alias(name))
+
+    pairs = values(after, "new").join(values(before, "old"), F.col("new_key").eqNullSafe(F.col("old_key")), "left")
+    inserted = F.col("old").isNull()
+    changes = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
+                                 F.col(f"new.{c}").alias("new_value")) for c in columns])
+    return pairs.select("new_key", inserted.alias("_inserted"), F.explode(changes).alias("_c")).where(
+        F.col("_inserted") | ~F.col("_c.old_value").eqNullSafe(F.col("_c.new_value"))
+    ).select(
+        F.lit(spec.name).alias("table_name"), F.col("new_key").alias("row_key"), "_c.column_name",
+        F.when(F.col("_inserted"), "insert").otherwise("update").alias("change"), "_c.old_value", "_c.new_value")
+
+
+def record_versions(stored: DataFrame, plan: LoadPlan) -> DataFrame:
+    """Every version of each row, from the stored one through the last accepted line of every file.
+
+    ``from_file`` is null for the stored version and ``until_file`` for the
+    newest. A file that repeats a row's values makes no version. A key has at
+    most one version a file, so its window stays small.
+    """
+    spec = plan.spec
+    others = [c for c in spec.columns if c != spec.key]
+    good = plan.verdicts.where(F.col("bad_lines") == 0).select("file_name")
+    accepted = coerce_types(plan.checked.join(good, "file_name", "left_semi"), spec)
+    arrived = accepted.groupBy(spec.key, F.col("file_name").alias("from_file")).agg(
+        F.max_by(F.struct(*others), F.col("line_no")).alias("_row"))
+    first = stored.select(spec.key, F.lit(None).cast("string").alias("from_file"), F.struct(*others).alias("_row"))
+    in_order = Window.partitionBy(spec.key).orderBy(F.col("from_file").asc_nulls_first())
+    kept = first.unionByName(arrived).withColumn("_before", F.lag("_row").over(in_order)).where(
+        F.col("_before").isNull() | ~F.col("_row").eqNullSafe(F.col("_before")))
+    return kept.withColumn("until_file", F.lead("from_file").over(in_order)).select(
+        spec.key, "from_file", "until_file", *[F.col(f"_row.{c}").alias(c) for c in others])

@@ -10,8 +10,7 @@ is invalid when
   and ``''`` never matches.
 
 A line's kind is the first that applies, in that order. Reference checks
-join the lines with the parent keys they refer to, found by a semi join of
-the parent's keys with the lines' distinct references.
+join the lines with the distinct references that have no parent.
 """
 
 from __future__ import annotations
@@ -47,13 +46,11 @@ def validate(lines: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame
 
     for col, parent in (parent_keys or {}).items():
         fcol = to_file[col]
-        # Only parent keys that the lines refer to: a semi join with the
-        # lines' distinct references, which the planner broadcasts when they
-        # are small, so the parent table is filtered where it is read.
-        refs = lines.select(F.col(fcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        found = parent.select(F.col(parent.columns[0]).alias("_ref")).join(refs, "_ref", "left_semi").distinct()
-        keys = found.select(F.col("_ref").alias(f"_pk_{col}"), F.lit(True).alias(f"_hit_{col}"))
-        df = df.join(keys, F.col(fcol) == F.col(f"_pk_{col}"), "left").drop(f"_pk_{col}")
+        # Lines meet only the references that have no parent, which are few, so a parent that many lines
+        # refer to does not gather them in one task.
+        refs = lines.select(F.col(fcol).alias(f"_no_{col}")).where(F.col(fcol).isNotNull()).distinct()
+        missing = refs.join(parent, F.col(f"_no_{col}") == parent[parent.columns[0]], "left_anti")
+        df = df.join(missing, F.col(fcol) == F.col(f"_no_{col}"), "left")
 
     first_missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.file_columns])
     short = first_missing.isNotNull()
@@ -64,7 +61,7 @@ def validate(lines: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame
     parsed = {c: parse_field(F.col(to_file[c]), kind) for c, kind in spec.typed.items()}
     type_bad = {c: F.col(to_file[c]).isNotNull() & parsed[c].isNull() for c in spec.typed}
     ref_bad = {
-        c: F.col(to_file[c]).isNotNull() & ((F.col(to_file[c]) == "") | F.col(f"_hit_{c}").isNull())
+        c: F.col(to_file[c]).isNotNull() & ((F.col(to_file[c]) == "") | F.col(f"_no_{c}").isNotNull())
         for c in (parent_keys or {})
     }
     any_type = F.lit(False)

@@ -1,9 +1,7 @@
 """Generator jobs.
 
 ``gen_orders`` and ``gen_order_items`` generate rows for the customers,
-orders and products of a warehouse root. Without an explicit ``n``,
-``gen_orders`` makes as many orders as the warehouse stores, so the work
-grows with the warehouse. ``gen_dataset`` generates a consistent set of
+orders and products of a warehouse root. ``gen_dataset`` generates a consistent set of
 four tables, appends them parents first to a JDBC warehouse when given one,
 and exports each as Parquet and CSV.
 """
@@ -21,12 +19,9 @@ DEFAULT_SEED = 42
 DEFAULT_AS_OF = "2026-01-15 10:30:00"
 
 
-def gen_orders(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED,
+def gen_orders(spark: SparkSession, root: str, n: int = 100, seed: int = DEFAULT_SEED,
                as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    customers = read_table(spark, root, "customers")
-    if n is None:
-        n = read_table(spark, root, "orders").count()
-    return generate.gen_orders(customers, seed, as_of, n)
+    return generate.gen_orders(read_table(spark, root, "customers"), seed, as_of, n)
 
 
 def gen_order_items(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs for the marts and dashboard measures.
 
 Each function reads the warehouse folder at ``root`` and returns its result.
-The six marts are stored below the session's shared folder and returned as
-read back; the derived marts read the stored ``sales_summary``. The
+The six marts are stored at ``location`` (by default a new folder below the
+session's shared one), kept as they are unless ``refresh`` is set, and returned
+as read back; the derived marts read the stored ``sales_summary``. The
 measures are computed from the sales lines without storing anything.
 """
 
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import kpis, marts
-from cartwheel.plans.marts import build_mart, build_marts as build_all_marts
+from cartwheel.plans.marts import build_mart, build_mart_tables, build_marts as build_all_marts, mart_totals
+from cartwheel.plans.warehouse import load_warehouse
+from cartwheel.schemas import SPECS
 from cartwheel.sources.storage import fresh_location
-from cartwheel.sources.warehouse import read_table, read_warehouse
+from cartwheel.sources.warehouse import Tables, read_landing_all, read_table, read_warehouse
 
 
 def sales_lines(spark: SparkSession, root: str, order_columns: tuple[str, ...] = (),
@@ -24,40 +27,53 @@ def sales_lines(spark: SparkSession, root: str, order_columns: tuple[str, ...] =
                                order_columns=order_columns, customer_columns=customer_columns)
 
 
-def _stored_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return build_mart(read_warehouse(spark, root), fresh_location(spark, "marts"), name)
+def _stored_mart(spark: SparkSession, root: str, name: str, location: str | None, refresh: bool) -> DataFrame:
+    return build_mart(read_warehouse(spark, root), location or fresh_location(spark, "marts"), name, refresh)
 
 
 # Marts (stored) ------------------------------------------------------------
 
-def sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "sales_summary")
+def sales_summary(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "sales_summary", location, refresh)
 
 
-def customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "customer_activity")
+def customer_activity(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "customer_activity", location, refresh)
 
 
-def product_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "product_performance")
+def product_performance(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "product_performance", location, refresh)
 
 
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "daily_revenue")
+def daily_revenue(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "daily_revenue", location, refresh)
 
 
-def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "top_customers").orderBy(
+def top_customers(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "top_customers", location, refresh).orderBy(
         F.col("total_spent").desc_nulls_first(), F.col("customer_id").asc())
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "top_products").orderBy(
+def top_products(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    return _stored_mart(spark, root, "top_products", location, refresh).orderBy(
         F.col("total_sold").desc_nulls_first(), F.col("products_id").asc())
 
 
-def build_marts(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    return build_all_marts(spark, read_warehouse(spark, root), fresh_location(spark, "marts"), refresh)
+def build_marts(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
+    """Build the marts that ``location`` lacks, or all with ``refresh``; row count per mart."""
+    return build_all_marts(spark, read_warehouse(spark, root), location or fresh_location(spark, "marts"), refresh)
+
+
+def daily_run(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the raw files, then refresh the marts at ``location``; each mart's size before and after."""
+    location = location or fresh_location(spark, "marts")
+    stored = read_warehouse(spark, root)
+    before = build_mart_tables(stored, location)
+    loads = load_warehouse(spark, {n: stored[n] for n in SPECS}, read_landing_all(spark, root),
+                           fresh_location(spark, "warehouse"))
+    after = build_mart_tables(Tables(**{n: load.table for n, load in loads.items()}), location, refresh=True)
+    return mart_totals(before, "before").join(mart_totals(after, "after"), "mart").select(
+        "mart", "rows_before", "rows_after", "total_before", "total_after")
 
 
 # Measures ------------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import PATTERNS
-from cartwheel.operators.load import plan_load
+from cartwheel.operators.load import LoadPlan, changed_values, plan_load, record_versions
 from cartwheel.schemas import LOAD_ORDER, SPECS
 from cartwheel.sources.files import read_raw_files
 from cartwheel.sources.storage import fresh_location
@@ -144,14 +144,40 @@ def load_all(spark: SparkSession, root: str) -> DataFrame:
     return _union([done[n].report for n in LOAD_ORDER]).select(*REPORT_COLUMNS)
 
 
+def _check_all(spark: SparkSession, root: str) -> tuple[dict[str, TableLoad], LoadPlan]:
+    """Load the parent tables, and check the order lines against them without writing a new table."""
+    t = read_warehouse(spark, root)
+    stored, landing = {n: t[n] for n in SPECS}, read_landing_all(spark, root)
+    done = load_warehouse(spark, stored, landing, fresh_location(spark, "warehouse"), LOAD_ORDER[:-1])
+    name = LOAD_ORDER[-1]
+    parents = {col: done[p].table.select(SPECS[p].key) for col, p in SPECS[name].parents.items()}
+    return done, plan_load(stored[name], landing[name], SPECS[name], parents, fix=lambda df: df.checkpoint())
+
+
 def rejected_files(spark: SparkSession, root: str) -> DataFrame:
-    done = _run(spark, root, LOAD_ORDER)
-    return _union([done[n].rejected for n in LOAD_ORDER])
+    """Files of all four tables that a load rejects."""
+    done, lines = _check_all(spark, root)
+    return _union([d.rejected for d in done.values()] + [lines.rejected()])
 
 
 def landing_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid raw lines of all four tables."""
+    done, lines = _check_all(spark, root)
+    return _union([d.quarantine for d in done.values()] + [lines.violations()])
+
+
+def load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that loading the raw files changes, for copies that follow the warehouse."""
+    stored = read_warehouse(spark, root)
     done = _run(spark, root, LOAD_ORDER)
-    return _union([done[n].quarantine for n in LOAD_ORDER])
+    return _union([changed_values(stored[n], done[n].table, SPECS[n]) for n in LOAD_ORDER])
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's record, with the files that began and ended it."""
+    plan = plan_load(read_warehouse(spark, root).customers, read_landing_all(spark, root)["customers"],
+                     SPECS["customers"], fix=lambda df: df.checkpoint())
+    return record_versions(read_warehouse(spark, root).customers, plan)
 
 
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +193,7 @@ def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "TableLoad", "ensure_tables", "landing_violations", "load_all", "load_customers", "load_order_items",
+    "TableLoad", "customer_history", "ensure_tables", "load_changes", "landing_violations", "load_all", "load_customers", "load_order_items",
     "load_from_files", "load_orders", "load_products", "load_table", "load_warehouse", "rejected_files",
 ]
 

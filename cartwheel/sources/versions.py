@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-COMMIT_SCHEMA = "version string, attempt string, has_table boolean, has_changes boolean"
+COMMIT_SCHEMA = "version string, attempt string, has_table boolean, has_changes boolean, files array<string>"
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class Commit:
     attempt: str      # folder of the committed attempt
     has_table: bool   # a full table in <attempt>/table
     has_changes: bool = False  # changed rows only, in <attempt>/changes
+    files: tuple[str, ...] = ()  # raw files that the version applied
 
 
 class VersionedTable:
@@ -62,7 +63,7 @@ class VersionedTable:
                 rows = []
             for r in sorted(rows, key=lambda r: (r.version, r.attempt)):
                 self._log.setdefault(r.version, Commit(r.version, r.attempt, bool(r.has_table),
-                                                       bool(r.has_changes)))
+                                                       bool(r.has_changes), tuple(r.files or ())))
         return self._log
 
     def versions(self) -> list[str]:
@@ -72,6 +73,11 @@ class VersionedTable:
     def committed(self, version: str) -> Commit | None:
         return self._commits().get(version)
 
+    def unapplied(self, lines: DataFrame) -> list[str]:
+        """Names of the raw files in ``lines`` that no committed version has applied."""
+        applied = {f for c in self._commits().values() for f in c.files}
+        return sorted({r.file_name for r in lines.select("file_name").distinct().collect()} - applied)
+
     def latest_commit(self, before: str | None = None, with_table: bool = True) -> Commit | None:
         found = [c for v, c in sorted(self._commits().items())
                  if (before is None or v < before) and (c.has_table or not with_table)]
@@ -107,26 +113,28 @@ class VersionedTable:
         """Committed versions (below ``before``), oldest first."""
         return [c for v, c in sorted(self._commits().items()) if before is None or v < before]
 
-    def commit(self, version: str, attempt: str, has_table: bool = True, has_changes: bool = False) -> Commit:
+    def commit(self, version: str, attempt: str, has_table: bool = True, has_changes: bool = False,
+               files: list[str] | tuple[str, ...] = ()) -> Commit:
         """Record ``attempt`` as ``version``; an already committed version keeps its first attempt."""
         existing = self.committed(version)
         if existing is not None:
             return existing
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), F.lit(has_table).alias("has_table"),
-            F.lit(has_changes).alias("has_changes"))
+            F.lit(has_changes).alias("has_changes"),
+            F.array(*[F.lit(f) for f in files]).cast("array<string>").alias("files"))
         entry.write.mode("errorifexists").parquet(f"{self.root}/_commits/{version}-{uuid.uuid4().hex}")
-        commit = Commit(version, attempt, has_table, has_changes)
+        commit = Commit(version, attempt, has_table, has_changes, tuple(files))
         self._commits()[version] = commit
         return commit
 
-    def write(self, version: str, df: DataFrame) -> DataFrame:
+    def write(self, version: str, df: DataFrame, files: list[str] | tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as ``version`` (unless committed already) and return the committed table."""
         existing = self.committed(version)
         if existing is None:
             attempt = self.new_attempt(version)
             df.write.mode("errorifexists").parquet(f"{attempt}/table")
-            existing = self.commit(version, attempt)
+            existing = self.commit(version, attempt, files=files)
         return self.read(existing.attempt)
 
     def parts(self, part: str, schema: str) -> DataFrame:
@@ -216,8 +224,9 @@ class KeyedVersions:
             return True
         return False
 
-    def commit(self, version: str, attempt: str, has_table: bool, has_changes: bool) -> Commit:
-        return self.store.commit(version, attempt, has_table=has_table, has_changes=has_changes)
+    def commit(self, version: str, attempt: str, has_table: bool, has_changes: bool,
+               files: list[str] | tuple[str, ...] = ()) -> Commit:
+        return self.store.commit(version, attempt, has_table=has_table, has_changes=has_changes, files=files)
 
     def parts(self, part: str, schema: str) -> DataFrame:
         return self.store.parts(part, schema)

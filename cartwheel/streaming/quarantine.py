@@ -2,8 +2,8 @@
 
 Each micro-batch (one file) is validated against the parent tables as they
 stand and its invalid lines are committed as version ``<batch id>`` of a
-versioned table; a replayed batch finds its version committed and writes
-nothing, so the quarantine never holds a line twice.
+versioned table with the file's name; a replayed batch or file is found there
+and writes nothing, so the quarantine never holds a line twice.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.validate import validate, violations
@@ -30,9 +31,13 @@ def start_quarantine(spark: SparkSession, table: str, landing_dir: str, checkpoi
     def each(batch: DataFrame, batch_id: int) -> None:
         if store.committed(batch_version(batch_id)) is not None:
             return
+        files = store.unapplied(batch)
+        if not files:
+            return
+        batch = batch.where(F.col("file_name").isin(files))
         parents = {col: parent_tables[p]().select(SPECS[p].key) for col, p in spec.parents.items()}
         bad = violations(validate(batch, spec, parents), table).select(*QUARANTINE_COLUMNS)
-        store.write(batch_version(batch_id), bad)
+        store.write(batch_version(batch_id), bad, files)
 
     writer = read_arrivals(spark, spec, landing_dir).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)

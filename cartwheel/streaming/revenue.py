@@ -12,8 +12,8 @@ and recomputes only those days from the current tables:
 
 A file that changes no day writes no version.
 
-The daily table is versioned; its version for a file is keyed by the table
-and batch id and committed before the file's own batch commits, so a
+The daily table is versioned; its versions are numbered in the order
+in which files of any table are applied, name the table and batch id, and are committed before the file's own batch commits, so a
 replayed batch finds it and writes nothing. A recomputed day replaces its
 row, and a day left without sales lines loses it.
 """
@@ -28,7 +28,6 @@ from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 from cartwheel.functions.columns import day_of
 from cartwheel.operators import marts
 from cartwheel.operators.kpis import fixed
-from cartwheel.schemas import LOAD_ORDER
 from cartwheel.sources.versions import VersionedTable
 
 DAILY = StructType([StructField("day", DateType()), StructField("revenue", DecimalType(38, 2))])
@@ -79,11 +78,10 @@ class DailyRevenueKeeper:
         return orders.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day")).distinct()
 
     def hook(self, name: str):
-        position = LOAD_ORDER.index(name) + 1
-
         def on_applied(batch_id: int, rows: DataFrame, before: DataFrame, after: DataFrame) -> None:
-            version = f"{position}-{batch_id:012d}"
-            if self.daily.committed(version) is not None:
+            applied = self.daily.versions()
+            label = f"{name}-{batch_id:012d}"
+            if any(v.endswith(f"-{label}") for v in applied):
                 return
             t = {n: f() for n, f in self.tables.items()}
             t[name] = after
@@ -95,6 +93,6 @@ class DailyRevenueKeeper:
             fresh = marts.daily_revenue(sales)
             base = self.daily.latest()
             merged = base.join(days, base["day"].eqNullSafe(days["day"]), "left_anti").unionByName(fresh)
-            self.daily.write(version, merged)
+            self.daily.write(f"1-{len(applied):012d}-{label}", merged)
 
         return on_applied

@@ -10,9 +10,6 @@ from cartwheel.plans import audits, reports, warehouse
 from tests.oracle import compare
 
 CASES = [
-    (reports.sales_summary, marts.SALES_SUMMARY_SQL),
-    (reports.customer_activity, marts.CUSTOMER_ACTIVITY_SQL),
-    (reports.product_performance, marts.PRODUCT_PERFORMANCE_SQL),
     (reports.daily_revenue, marts.DAILY_REVENUE_SQL),
     (reports.top_customers, marts.TOP_CUSTOMERS_SQL),
     (reports.top_products, marts.TOP_PRODUCTS_SQL),

@@ -6,12 +6,14 @@ import datetime as dt
 import glob
 import os
 import shutil
+from decimal import Decimal as D
 
 import pytest
 
 from cartwheel.operators.load import plan_load
-from cartwheel.schemas import CUSTOMERS, ORDERS
-from cartwheel.streaming import ingest, running
+from cartwheel.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwheel.streaming import ingest, quarantine, running
+from cartwheel.streaming.revenue import DailyRevenueKeeper
 
 # Made-up raw order files, in arrival order; the second has an invalid line.
 FILES = [
@@ -75,6 +77,45 @@ def test_ingest_survives_restart_and_replay(spark, setup):
     assert table.store.versions() == versions_before
     assert sorted(table.state().collect()) == sorted(want.collect())
 
+    # Nor does an applied file that arrives again in a new batch, also for a new process.
+    table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
+    for batch, index in ((7, 0), (8, 1)):
+        ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[index], ORDERS.landing_schema), batch, table,
+                           {"customer_id": customers.select("customer_id")})
+    assert table.store.versions() == versions_before
+
+
+def test_quarantine_takes_a_repeated_file_once(spark, setup):
+    customers, _, landing, root = setup
+    arrive(spark, landing, 1)
+
+    def start():
+        return quarantine.start_quarantine(spark, "orders", landing, f"{root}/ckpt", f"{root}/bad",
+                                           {"customers": lambda: customers})
+
+    start().awaitTermination()
+    shutil.copyfile(os.path.join(landing, "0001.parquet"), os.path.join(landing, "0002.parquet"))
+    start().awaitTermination()
+    assert [(r.line_no, r.value) for r in quarantine.quarantined(spark, f"{root}/bad").collect()] == [(2, "ontem")]
+
+
+def test_daily_revenue_follows_files_of_any_table_in_turn(spark, tmp_path):
+    # Made-up tables: a sale of 10.00 becomes 20.00, then its order moves to the next day.
+    order, line = ("o1", "c1", dt.datetime(2026, 1, 1), "paid", "pix"), ("i1", "o1", "p1", 1, D("10.00"), D("0.00"))
+    now = {
+        "customers": spark.createDataFrame([("c1", "Ana", None, None, None, None, None)], CUSTOMERS.schema),
+        "products": spark.createDataFrame([("p1", None, "Lamp", "Home", None)], PRODUCTS.schema),
+        "orders": spark.createDataFrame([order], ORDERS.schema),
+        "order_items": spark.createDataFrame([line], ORDER_ITEMS.schema)}
+    keeper = DailyRevenueKeeper(spark, str(tmp_path / "daily"), {n: (lambda n=n: now[n]) for n in now})
+    keeper.initialize()
+    for name, row in (("order_items", ("i1", "o1", "p1", 2, D("10.00"), D("0.00"))),
+                      ("orders", ("o1", "c1", dt.datetime(2026, 1, 2), "paid", "pix"))):
+        after = spark.createDataFrame([row], now[name].schema)
+        keeper.hook(name)(0, after, now[name], after)
+        now[name] = after
+    assert [tuple(r) for r in keeper.current().collect()] == [(dt.date(2026, 1, 2), D("20.00"))]
+
 
 def test_running_counts_and_latest_status(spark, setup):
     _, _, landing, root = setup
