@@ -62,16 +62,17 @@ def pack_block(pool: Pool, limits: Limits) -> list[list[tuple[int, int, int]]]:
             sequences.append([(int(d), int(start[d]), int(n))])
             start[d] += n
     needs = np.stack([pool.total - start, np.ones(len(start), np.int64),
-                      pool.total - np.maximum(start, pool.prompt)], axis=1).astype(float)
-    scaled = needs / (size * size)
-    waiting = np.flatnonzero(needs[:, 0] > 0)
-    needs, scaled = needs[waiting], scaled[waiting]
+                      pool.total - np.maximum(start, pool.prompt)]).astype(float)
+    weight = 1 / (size * size)[:, None]
+    scaled = needs * weight
+    waiting = np.flatnonzero(needs[0] > 0)
+    needs, scaled = needs[:, waiting], scaled[:, waiting]
     while len(waiting):
         room, pieces = size.copy(), []
         open_ = np.ones(len(waiting), bool)
         while room[0] > 0 and room[1] > 0 and open_.any():
-            score = scaled @ room
-            whole = np.where(open_ & (needs <= room).all(axis=1), score, -1.0)
+            score = room @ scaled
+            whole = np.where(open_ & (needs <= room[:, None]).all(axis=0), score, -1.0)
             best = int(whole.argmax())
             if whole[best] < 0:
                 best = int(np.where(open_, score, -1.0).argmax())
@@ -83,14 +84,14 @@ def pack_block(pool: Pool, limits: Limits) -> list[list[tuple[int, int, int]]]:
             loss = max(0, start[d] + n - max(start[d], pool.prompt[d]))
             start[d] += n
             room -= (n, 1, loss)
-            needs[best, 0] -= n
-            needs[best, 2] -= loss
-            scaled[best] = needs[best] / (size * size)
+            needs[0, best] -= n
+            needs[2, best] -= loss
+            scaled[:, best] = needs[:, best] * weight[:, 0]
             open_[best] = False
         sequences.append(pieces)
-        left = needs[:, 0] > 0
+        left = needs[0] > 0
         if not left.all():
-            waiting, needs, scaled = waiting[left], needs[left], scaled[left]
+            waiting, needs, scaled = waiting[left], needs[:, left], scaled[:, left]
     return sequences
 
 
