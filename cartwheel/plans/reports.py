@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import kpis, marts
+from cartwheel.operators import dashboard, kpis, marts
 from cartwheel.plans.marts import build_mart, build_mart_tables, build_marts as build_all_marts, mart_totals
 from cartwheel.plans.warehouse import load_warehouse
 from cartwheel.schemas import SPECS
-from cartwheel.sources.storage import fresh_location
+from cartwheel.sources.storage import fresh_location, materialize
 from cartwheel.sources.warehouse import Tables, read_landing_all, read_table, read_warehouse
 
 
@@ -76,6 +76,16 @@ def daily_run(spark: SparkSession, root: str, location: str | None = None) -> Da
         "mart", "rows_before", "rows_after", "total_before", "total_after")
 
 
+def dashboard_pages(spark: SparkSession, root: str, location: str | None = None, start: str = "2025-09-01",
+                    end: str = "2026-01-01") -> DataFrame:
+    """Write the three dashboard pages to ``location`` as a new version of one table, and read it back.
+
+    The sales lines are joined and stored once; every measure reads them from there.
+    """
+    pages = dashboard.dashboard_pages(sales_summary(spark, root), start, end)
+    return materialize(pages, location or fresh_location(spark, "dashboard"), refresh=True)
+
+
 # Measures ------------------------------------------------------------------
 
 def order_item_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def load_warehouse(spark: SparkSession, stored: dict[str, DataFrame], landing: d
 
 
 def load_from_files(spark: SparkSession, raw_root: str, stored_root: str, out_root: str,
-                    names: tuple[str, ...] = LOAD_ORDER) -> dict[str, TableLoad]:
+                    names: tuple[str, ...] = LOAD_ORDER, pattern: str = "*.csv") -> dict[str, TableLoad]:
     """Load raw CSV files below ``<raw_root>/<table>/`` onto the tables at ``stored_root``.
 
     Files are read with a fixed all-text schema, fields bound by position and
@@ -103,7 +103,7 @@ def load_from_files(spark: SparkSession, raw_root: str, stored_root: str, out_ro
     """
     t = read_warehouse(spark, stored_root)
     stored = {n: t[n] for n in SPECS}
-    landing = {n: read_raw_files(spark, raw_root, n) for n in names}
+    landing = {n: read_raw_files(spark, raw_root, n, pattern) for n in names}
     return load_warehouse(spark, stored, landing, out_root, names)
 
 

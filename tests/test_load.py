@@ -170,8 +170,8 @@ def test_csv_line_numbers_across_many_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
         raw = scan_csv(spark, str(path), ORDERS)
-        assert raw.rdd.getNumPartitions() > 5
         got = [(r.order_id, r.line_no) for r in raw.collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -6,7 +6,7 @@ from cartwheel.operators.load import foreign_key_violations
 from cartwheel.plans import generate as jobs
 from cartwheel.schemas import CUSTOMERS
 from cartwheel.session import scale_settings, shuffle_partitions
-from cartwheel.sources.files import read_raw
+from cartwheel.sources.files import read_raw, scan_csv
 from cartwheel.sources.jdbc import read_jdbc
 
 
@@ -44,3 +44,20 @@ def test_scale_settings():
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(s["spark.sql.shuffle.partitions"]) == shuffle_partitions(10 * 1024**4) == 40960
     assert "spark.sql.shuffle.partitions" not in scale_settings()
+
+
+def test_raw_lines_may_break_inside_quotes_and_blank_lines_count(spark, tmp_path):
+    # Made-up customers file with a line break and a doubled quote in a name, a blank line and Windows line ends.
+    (tmp_path / "a.csv").write_bytes(
+        b'id,n,e,d,p,s,c\r\nc1,"Ana ""A""\n\nLima",,2025-01-02,BR,SP, x \r\n\r\nc2,Bia,b,2025-01-03,BR,RJ,Rio,more\r\n')
+    split = "spark.sql.files.maxPartitionBytes"
+    for size in ("128m", "20b"):  # in one split, and with splits that begin inside quotes
+        spark.conf.set(split, size)
+        try:
+            rows = {r.line_no: r for r in scan_csv(spark, f"file://{tmp_path}/a.csv", CUSTOMERS).collect()}
+        finally:
+            spark.conf.unset(split)
+        assert sorted(rows) == [2, 3, 4]
+        assert rows[2].name == 'Ana "A"\n\nLima' and rows[2].email == "" and rows[2].city == " x "
+        assert all(rows[3][c] is None for c in CUSTOMERS.file_columns) and not rows[3]._extra_fields
+        assert rows[4].city == "Rio" and rows[4]._extra_fields
