@@ -2,8 +2,8 @@
 
 A document is its set of distinct five-word shingles. Two small collections of
 MinHash bands are computed per document, and every pair of a band from the one
-and a band from the other keys a table: 2 x 8 bands of 3 hashes give 64 tables
-of 6 hashes from 48 hash functions instead of 384. Documents that meet in a
+and a band from the other keys a table: 2 x 10 bands of 3 hashes give 100 tables
+of 6 hashes from 60 hash functions instead of 600. Documents that meet in a
 table are candidates, and links are confirmed on the full shingle sets.
 
 A table's bucket may hold any number of documents, so its pairs are never
@@ -28,7 +28,7 @@ from cartwheel.operators.mining import connected_components
 from cartwheel.sources.storage import fresh_location
 
 SHINGLE = 5
-BANDS, ROWS = 8, 3
+BANDS, ROWS = 10, 3
 _ODD = np.random.default_rng(20).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_WORDS = 1 << 20
 

@@ -23,8 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of every group of near copies, which share 80 percent of their shingles or more."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

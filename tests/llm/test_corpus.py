@@ -83,6 +83,16 @@ def test_near_duplicates(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    base = prose(200, 10).split()
+    changed = lambda n: " ".join(f"changed{i}" if i % 30 == 10 and i < 30 * n else w for i, w in enumerate(base))
+    # Each changed word replaces 5 of 196 shingles: 4 leave 176 of 216 in common (0.81), 5 leave 171 of 221 (0.77).
+    docs = frame(spark, [" ".join(base), changed(4), prose(200, 11)])
+    assert sorted(r.doc_id for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()) == [0, 2]
+    assert near_duplicates.drop_near_duplicates(docs).count() == 3
+    assert corpus_pipeline.remove_near_copies(spark, frame(spark, [" ".join(base), changed(5)]), "").count() == 2
+
+
 def test_word_encoder_equals_whole_texts():
     texts = ["", "It's ÉTÉ, don't## a12 <|endoftext|>b x", "  \n", "H̱a İx   ß!!", prose(300, 3)]
     ids, counts = WordEncoder(default_tokenizer()).encode(pa.array(texts, pa.large_string()))
