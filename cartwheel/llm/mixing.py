@@ -98,10 +98,12 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
     fits = inside.withColumn("upto", F.col("before") + F.sum("size").over(by_rank)).where(
         F.col("upto") <= F.col("_rest")).groupBy("key").agg(
         F.max("rank").alias("last"), F.max("upto").alias("taken"))
-    # Without an edge the whole source fits; without a fit the cut lies just before the edge.
+    # Without an edge the whole source fits; without a fit the cut lies just before the edge. A source whose whole
+    # copies meet its target takes nothing more, empty documents included.
     cuts = plan.join(edge, "key", "left").join(fits, "key", "left").select(
         "key", "source_size", "target", "whole", "inclusion", "_rest",
-        F.coalesce("last", F.when(F.col("edge").isNotNull(), F.col("edge") / float(bins)), F.lit(1.0)).alias("cut"),
+        F.when(F.col("_rest") <= 0, 0.0).otherwise(F.coalesce(
+            "last", F.when(F.col("edge").isNotNull(), F.col("edge") / float(bins)), F.lit(1.0))).alias("cut"),
         F.coalesce("taken", "before", F.lit(0)).alias("taken"), F.col("edge").isNotNull().alias("open")).checkpoint()
 
     left = ranked.select("key", "rank", "size").join(
@@ -156,5 +158,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     """The mixed corpus: the rows of ``docs``, repeated or left out as the mix takes them."""
     sized = mix_sizes(docs)
     plan = plan_mix(sized, source_targets(sized, weights, total_share, max_copies), seed)
-    taken = copies(docs, plan, seed).where(F.col("_copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", "source")
+    taken = copies(rows, plan, seed).where(F.col("_copies") > 0)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")

@@ -16,6 +16,7 @@ already rule out the wanted similarity are left out before that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrow import list_column, lists, mix, row_blocks
-from cartwheel.llm.text import lower_ascii, word_hashes
+from cartwheel.llm.text import WORD, lower_ascii, word_hashes
 from cartwheel.operators.mining import connected_components
 from cartwheel.sources.storage import fresh_location
 
@@ -86,9 +87,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands.append(band.view(np.int64))
             half = lambda part: list_column(np.stack(part, axis=1).ravel(), np.full(b - a, BANDS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(a, b - a), pa.array(counts), *map(pa.array, _digest(values, counts)),
+                [*(batch.column(c).slice(a, b - a) for c in ("doc_id", "text_hash")), pa.array(counts), *map(pa.array, _digest(values, counts)),
                  half(bands[:BANDS]), half(bands[BANDS:])],
-                ["doc_id", "n", "set_a", "set_b", "left", "right"])
+                ["doc_id", "text_hash", "n", "set_a", "set_b", "left", "right"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,19 +171,16 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(_verified(late, sets, percent))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n``, ``component`` and ``component_id`` of every row.
 
-    Rows are linked when their shingle sets overlap by ``percent`` of their
-    union; A-Z count as lower case. ``component_id`` is the smallest ``doc_id``
-    reachable over links, and that document is kept. Null, empty and blank
-    texts are linked with nothing. Rows that repeat an id are judged by their
-    own texts; null ids never become a component's id unless it has no other.
+    Rows of one component are near copies of each other, whatever their ids; ``component_id`` is their smallest
+    ``doc_id``. Rows without words have null components and their own ids.
     """
     spark = docs.sparkSession
     location = fresh_location(spark, "minhash")
-    docs.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
-        _sign, "doc_id long, n long, set_a long, set_b long, left array<long>, right array<long>").withColumn(
+    docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
+        _sign, "doc_id long, text_hash long, n long, set_a long, set_b long, left array<long>, right array<long>").withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(location)
     signed = spark.read.parquet(location)
 
@@ -194,18 +192,46 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         components.withColumnRenamed("vertex", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row")).checkpoint()
     smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    by_set = named.join(smallest, "component").select("set_a", "set_b", "component_id")
-    placed = signed.where("n > 0").join(by_set, ["set_a", "set_b"]).select("doc_id", "n", "component_id")
-    alone = signed.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
-    return placed.unionByName(alone).select(
+    by_set = named.join(smallest, "component").select("set_a", "set_b", "component", "component_id")
+    columns = ["doc_id", "text_hash", "n", "component", "component_id"]
+    alone = signed.where("n = 0").select("doc_id", "text_hash", "n", F.lit(None).cast("long").alias("component"),
+                                         F.col("doc_id").alias("component_id"))
+    return signed.where("n > 0").join(by_set, ["set_a", "set_b"]).select(*columns).unionByName(alone)
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+
+    Rows are linked when their shingle sets overlap by ``percent`` of their
+    union; A-Z count as lower case. ``component_id`` is the smallest ``doc_id``
+    reachable over links, and that document is kept. Null, empty and blank
+    texts are linked with nothing. Rows that repeat an id are judged by their
+    own texts; null ids never become a component's id unless it has no other.
+    """
+    return _grouped(docs, percent).select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps; equal rows of a kept document stay once."""
-    verdicts = near_duplicates(docs, percent).where("kept")
-    times = verdicts.groupBy(F.struct("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("_times")).checkpoint()
-    kept = docs.withColumn("_key", F.struct("doc_id")).join(times, "_key")
-    once = kept.where("_times = 1").select(*docs.columns)
-    return once.unionByName(kept.where("_times > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    """One row of ``docs`` for every component of near copies, and every row without words.
+
+    The row with the smallest ``doc_id`` stays, null ids last. Rows that share an id are judged one by one, by their
+    texts. All columns are kept, whatever their names.
+    """
+    same = ["doc_id", "text_hash"]
+    counted = _grouped(docs, percent).where(F.col("component").isNotNull()).groupBy("component", *same).agg(
+        F.count(F.lit(1)).alias("times"))
+    chosen = counted.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), *same, "times")).alias("c")).select(
+        F.struct("c.doc_id", "c.text_hash").alias("key"), "c.times").checkpoint()
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
+                       F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("worded"))
+    kept = [rows.where("not worded").select("doc.*"),
+            rows.where("worded").join(chosen.where("times = 1"), "key").select("doc.*")]
+    repeated = chosen.where("times > 1")
+    if not repeated.isEmpty():
+        kept.append(rows.where("worded").join(repeated, "key").dropDuplicates(["key"]).select("doc.*"))
+    return reduce(DataFrame.unionByName, kept)

@@ -156,29 +156,36 @@ def _without(tokens: Column, spans: Column) -> Column:
         tokens, (g["a"] + 1).cast("int"), (g["b"] - g["a"]).cast("int"))))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _edited(docs: DataFrame) -> DataFrame:
+    """``row``, the whole row of ``docs``, with its new ``text``, and ``n_words`` and ``n_removed``."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text")
+    found = _keyed(rows).join(duplicate_spans(docs), ["doc", "text_hash"], "left").withColumn(
+        "words", words(F.col("text")))
+    removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
+                         F.lit(0).cast("long"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+        F.array_join(_without(F.col("words"), F.col("spans")), " "))
+    return found.select("row", text.alias("text"), F.size("words").cast("long").alias("n_words"),
+                        removed.alias("n_removed"))
+
+
+def remove_repeats(docs: DataFrame, length: str | None = None) -> DataFrame:
     """``docs`` without the words that a window of an earlier document covers.
 
-    Every column stays, and ``_n_words`` and ``_n_removed`` are added. An edited
+    Every column stays, whatever its name; ``length`` names one that holds the
+    text's number of characters and follows it. An edited
     text has its kept words joined by one space; others, null texts included,
     stay as they are. Only a document with a smaller ``doc_id`` counts as
     earlier, so repeated rows keep their words alike; null ids come last.
     """
-    found = _keyed(docs.select(F.struct("*").alias("_row"), "doc_id", "text")).join(
-        duplicate_spans(docs), ["doc", "text_hash"], "left")
-    kept = found.select("_row", "text", "spans", words(F.col("text")).alias("_words"))
-    removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
-                         F.lit(0).cast("long"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        F.array_join(_without(F.col("_words"), F.col("spans")), " "))
-    return kept.select(
-        *[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns],
-        F.size("_words").cast("long").alias("_n_words"), removed.alias("_n_removed"))
+    new = {"text": F.col("text")}
+    if length:
+        size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row")[length])
+        new[length] = size.cast(docs.schema[length].dataType)
+    return _edited(docs).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the SHA-256 of the kept words joined by one space."""
-    joined = F.array_join(words(F.col("text")), " ")
-    return remove_repeats(docs.select("doc_id", "text")).select(
-        "doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"),
-        F.sha2(joined, 256).alias("kept_sha256"))
+    return _edited(docs.select("doc_id", "text")).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -193,8 +192,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_d
     learned = fit(docs, labels.where(~held_out(F.col("doc_id"))), max_documents)
     model = docs.sparkSession.sparkContext.broadcast(learned)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        return pd.Series(score_texts(model.value, text_array(pa.array(texts, pa.large_string()))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        return pa.array(np.concatenate([np.zeros(0), *(
+            score_texts(model.value, text_array(part.column("text"))) for part in parts)]))
 
-    return docs.where(score(F.coalesce("text", F.lit(""))) < threshold)
+    return docs.where(score("text") < threshold)

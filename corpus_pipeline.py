@@ -10,7 +10,6 @@ learns from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.llm import mixing, near_duplicates, packing, substrings, toxicity
 from cartwheel.llm.tokens import default_tokenizer
@@ -29,9 +28,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document already has; ``n_chars`` follows the text."""
-    cut = substrings.remove_repeats(docs)
-    n_chars = F.when(F.col("_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
+    return substrings.remove_repeats(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

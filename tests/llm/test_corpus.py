@@ -83,6 +83,30 @@ def test_near_duplicates(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    # Made up: document 5 has a copy of document 1 and a text of its own.
+    copied, own = prose(80, 20), prose(80, 21)
+    docs = frame(spark, [copied, copied, own, own, None, None], [1, 5, 5, 5, 6, 6])
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, copied), (5, own), (6, ""), (6, "")])
+
+
+def test_columns_of_any_name_stay(odd, spark):
+    # Made-up columns with names that operators might use for their own work.
+    names = ["key", "row", "doc", "words", "n", "spans", "component", "times", "_key", "_times", "_copies", "_copy", "rank"]
+    docs = odd.withColumns({name: F.lit(name) for name in names})
+    for operator in (near_duplicates.drop_near_duplicates, substrings.remove_repeats, mixing.mix):
+        result = operator(docs)
+        assert result.columns == docs.columns
+        assert {tuple(r) for r in result.select(*names).collect()} == {tuple(names)}
+
+
+def test_mix_never_takes_a_document_more_often_than_allowed(spark):
+    texts, sources = ["", "one two", prose(500, 1)], ["small", "small", "large"]
+    rows = mixing.mix_report(frame(spark, texts, None, sources)).collect()
+    assert max(r.copies for r in rows) == 2
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     base = prose(200, 10).split()
     changed = lambda n: " ".join(f"changed{i}" if i % 30 == 10 and i < 30 * n else w for i, w in enumerate(base))
