@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker lives on between tasks, beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``work`` for ``mapInArrow``, leaving a small worker behind when its task ends."""
+
+    @wraps(work)
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
 
 def row_blocks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges whose sizes add up to about ``limit``, at least a row each."""

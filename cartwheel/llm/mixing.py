@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.joins import sent_if_small
 from cartwheel.llm.text import word_count
 from cartwheel.operators.ordered import dense_index
 from cartwheel.sources.storage import shared_dir
@@ -80,7 +81,7 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
         source.alias("key"), "source_size", "target", "whole", "_rest", "inclusion").checkpoint()
 
     ranked = sized.select(source.alias("key"), "doc_id", "size").join(
-        _by_source(plan.select("key", "inclusion", "_rest")), "key").select(
+        sent_if_small(plan.select("key", "inclusion", "_rest")), "key").select(
         "key", "size", "_rest", _rank(F.col("doc_id"), seed, F.col("inclusion")).alias("rank")).withColumn(
         "bin", F.floor(F.col("rank") * bins)).checkpoint()
 
@@ -91,7 +92,7 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
     edge = filled.groupBy("key").agg(F.min(F.struct("bin", (F.col("upto") - F.col("n")).alias("before"))).alias("e"))
     edge = edge.select("key", F.col("e.bin").alias("edge"), F.col("e.before").alias("before")).checkpoint()
 
-    edge = _by_source(edge)
+    edge = sent_if_small(edge)
     inside = ranked.join(edge, (ranked.key == edge.key) & (ranked.bin == edge.edge)).select(
         ranked.key, "rank", "size", "_rest", "before")
     by_rank = Window.partitionBy("key").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
@@ -107,7 +108,7 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
         F.coalesce("taken", "before", F.lit(0)).alias("taken"), F.col("edge").isNotNull().alias("open")).checkpoint()
 
     left = ranked.select("key", "rank", "size").join(
-        _by_source(cuts.where("open").select("key", "cut", (F.col("_rest") - F.col("taken")).alias("gap"))), "key").where(
+        sent_if_small(cuts.where("open").select("key", "cut", (F.col("_rest") - F.col("taken")).alias("gap"))), "key").where(
         (F.col("rank") > F.col("cut")) & (F.abs(F.col("gap") - F.col("size")) < F.col("gap")))
     extra = left.groupBy("key").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank"))["rank"].alias("extra"))
     return cuts.join(extra, "key", "left").select(
@@ -123,16 +124,11 @@ def copies(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
                            F.col("inclusion").alias("_inclusion"), F.col("cut").alias("_cut"),
                            F.col("extra").alias("_extra"))
     drawn = (rank <= F.col("_cut")) | F.coalesce(rank == F.col("_extra"), F.lit(False))
-    return keyed.join(_by_source(settings), "_key").select(
+    return keyed.join(sent_if_small(settings), "_key").select(
         *[docs[c] for c in docs.columns], F.col("_source_size"), F.col("_target"),
         (F.col("_whole") + drawn.cast("int")).alias("_copies"))
 
 
-def _by_source(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """A stored table with a row per source, sent to every task while it is small."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
-
-
 def mix_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, stored so that texts are read once."""
     shared_dir(docs.sparkSession)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrow import list_column, lists, mix, row_blocks
+from cartwheel.llm.arrow import list_column, lists, mix, releasing, row_blocks
 from cartwheel.llm.text import WORD, lower_ascii, word_hashes
 from cartwheel.operators.mining import connected_components
 from cartwheel.sources.storage import fresh_location
@@ -128,7 +128,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     texts = docs.select(F.struct("doc_id").alias("key"), "text").join(
         found.select(F.struct(F.col("first_doc").alias("doc_id")).alias("key")).distinct(), "key", "left_semi")
     shingles = texts.select(word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
-        _sets, "set_a long, set_b long, shingles array<long>")
+        releasing(_sets), "set_a long, set_b long, shingles array<long>")
     location = fresh_location(spark, "shingle-sets")
     found.join(shingles, ["set_a", "set_b"]).select("row", "shingles").dropDuplicates(["row"]).write.parquet(location)
     sets = spark.read.parquet(location)
@@ -180,7 +180,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
     location = fresh_location(spark, "minhash")
     docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
-        _sign, "doc_id long, text_hash long, n long, set_a long, set_b long, left array<long>, right array<long>").withColumn(
+        releasing(_sign), "doc_id long, text_hash long, n long, set_a long, set_b long, left array<long>, right array<long>").withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(location)
     signed = spark.read.parquet(location)
 

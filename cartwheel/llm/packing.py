@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.arrow import releasing
 from cartwheel.llm.tokens import slices, text_array, word_encoder
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -170,4 +171,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), p
             yield flush()
 
     columns = ["doc_id", "text"] + ([F.col(prompt).alias("prompt")] if prompt else [])
-    return docs.select(*columns).mapInArrow(pack, SCHEMA)
+    return docs.select(*columns).mapInArrow(releasing(pack), SCHEMA)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (archive, language_model, mixing, near_duplicates, neighbours, packing, quality, substrings,
-                           token_files, toxicity)
-from cartwheel.llm.tokens import default_tokenizer
+from cartwheel.llm import (archive, best_fit, language_model, mixing, near_duplicates, neighbours, packing, quality,
+                           ranked_search, substrings, token_files, toxicity)
+from cartwheel.llm.tokens import default_tokenizer, tokenizer_file
 from cartwheel.sources.storage import fresh_location
 
 
@@ -72,3 +72,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document by a model that a fifth of them is held out from."""
     return language_model.language_scores(
         _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def fewest_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document packed into as few training sequences of at most 1024 tokens as possible."""
+    return best_fit.pack_best_fit(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that rank highest for the text of every benchmark item."""
+    return ranked_search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrow import gather, lists, mix, row_blocks
+from cartwheel.llm.arrow import gather, lists, mix, releasing, row_blocks
 from cartwheel.llm.text import word_hashes, words
 from cartwheel.sources.storage import fresh_location
 
@@ -119,7 +119,7 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     location = fresh_location(spark, "reference-blocks")
     keyed = _keyed(docs.select("doc_id", "text")).select("doc", "text_hash", word_hashes(F.col("text")).alias("words"))
     keyed.mapInArrow(
-        _index, "doc long, text_hash long, start long, windows long, anchor long, content long").write.parquet(location)
+        releasing(_index), "doc long, text_hash long, start long, windows long, anchor long, content long").write.parquet(location)
     parsed = spark.read.parquet(location)
 
     held = parsed.groupBy("content").agg(
@@ -133,7 +133,7 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     asked = held.join(several.select("anchor"), "anchor").groupBy(F.col("holder").alias("doc")).agg(
         F.collect_list("content").alias("asked"))
     windows = keyed.join(asked, "doc").mapInArrow(
-        _open_windows, "doc long, text_hash long, start long, window long").checkpoint()
+        releasing(_open_windows), "doc long, text_hash long, start long, window long").checkpoint()
     earliest = windows.groupBy("window").agg(F.min("doc").alias("holder"), F.max("doc").alias("last")).where("holder < last")
     part = windows.join(earliest.select("window", "holder"), "window").where("holder < doc").select(
         "doc", "text_hash", "start", (F.col("start") + WINDOW).alias("end"))

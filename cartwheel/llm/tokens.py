@@ -30,9 +30,13 @@ LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]+"
 LETTERS_THEN_SYMBOLS = rf"^(?P<letters>{LETTERS})(?P<symbols>[!-&(-/:-@\[-`{{-~]*)$"
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """Path of the tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenizer_file(TOKENIZER_FILE)
 
 
 def text_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:

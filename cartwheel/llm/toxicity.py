@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrow import mix, row_blocks
+from cartwheel.llm.arrow import mix, release_memory, releasing, row_blocks
 from cartwheel.llm.tokens import slices, text_array
 
 BUCKETS = 1 << 16
@@ -137,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> Model:
     chosen = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(
-        _bags, "buckets array<int>, times array<float>, toxic int").toArrow()
+        releasing(_bags), "buckets array<int>, times array<float>, toxic int").toArrow()
     columns = [bags.column(c).to_pylist() if c == "toxic" else bags.column(c) for c in bags.column_names]
     return train([(np.asarray(b.values), np.asarray(t.values), y) for b, t, y in zip(*columns)])
 
@@ -169,7 +169,7 @@ def add_scores(docs: DataFrame, model: Model) -> DataFrame:
                     [batch.column("doc_id"), pa.array(score_texts(shared.value, text_array(batch.column("text"))))],
                     ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(releasing(score), "doc_id long, score double")
 
 
 def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
@@ -195,7 +195,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_d
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
-        return pa.array(np.concatenate([np.zeros(0), *(
-            score_texts(model.value, text_array(part.column("text"))) for part in parts)]))
+        scores = [score_texts(model.value, text_array(part.column("text"))) for part in parts]
+        release_memory()
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return docs.where(score("text") < threshold)
