@@ -143,8 +143,8 @@ def _cut(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
         for whole in batches:
             for batch in slices(whole, "text", 2 << 20):
                 rows = []
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                    ids += end
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                    ids = encoder.encode(text) + end
                     total = len(ids) // 4
                     start = 0
                     for piece, stop in enumerate(range((total - 1) % size + 1, total + 1, size)):

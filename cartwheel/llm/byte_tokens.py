@@ -16,38 +16,53 @@ from tokenizers import Tokenizer
 
 # Unicode white space. One space belongs to the word after it; of a longer run, all but the last character stay together.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+# Letters are encoded apart from digits and from ASCII symbols after them, but for the apostrophe of a contraction.
+_AFTER_LETTERS = rf"{_SPACE}0-9!-&(-/:-@\[-`{{-~"
+_PARTS = re.compile(rf" ?[{_LETTERS}]++(?![^{_AFTER_LETTERS}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+
+
+_IS_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
+# The model writes every byte as a character: visible ones of Latin-1 as they are, the others as 256, 257 and so on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
+
+
+class _Parts(dict):
+    """Ids of text parts, encoded when they are first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, part: str) -> bytes:
+        if _IS_WORD(part):  # needs no further splitting
+            ids = [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        code = self[part] = array("I", ids).tobytes()
+        return code
 
 
 class ByteEncoder:
-    """Encodes texts without special tokens; remembers at most ``max_parts`` parts between calls."""
+    """Encodes texts without special tokens; remembers about ``max_parts`` parts between calls."""
 
-    def __init__(self, path: str, max_parts: int = 300_000):
+    def __init__(self, path: str, max_parts: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_parts = max_parts
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", code.ids).tobytes()
-                for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers; a null text has none."""
-        split = [_PARTS.findall(text or "") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > self.max_parts:
-            self.known = {}
-            new = list(set().union(*split))
-        for i in range(0, len(new), 10_000):
-            self.known.update(zip(new[i:i + 10_000], self._encode(new[i:i + 10_000])))
-        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
-        # A text may spell out an added token, white space included, which the tokenizer finds before it splits.
-        for i, text in enumerate(texts):
-            if text and any(token in text for token in self.added):
-                ids[i] = self._encode([text])[0]
-        return ids
+        self.known = _Parts(self.tokenizer)
+
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids as unsigned 32-bit integers; a null text has none."""
+        if not text:
+            return b""
+        # A text may spell out an added token, which the tokenizer finds before it splits.
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self.known) > self.max_parts:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, _PARTS.findall(text)))
 
 
 @cache

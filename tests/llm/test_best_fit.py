@@ -53,8 +53,7 @@ def test_encoder_equals_whole_texts():
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
     want = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
     for encoder in (ByteEncoder(TOKENIZER), ByteEncoder(TOKENIZER, max_parts=50)):
-        got = [i for start in range(0, len(texts), 500) for i in encoder.encode(texts[start:start + 500])]
-        assert got == [np.array(w.ids, "<u4").tobytes() for w in want]
+        assert list(map(encoder.encode, texts)) == [np.array(w.ids, "<u4").tobytes() for w in want]
 
 
 def test_every_token_lies_in_one_place(spark):
