@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.arrow import list_column, lists, mix, releasing, row_blocks
 from cartwheel.llm.text import WORD, lower_ascii, word_hashes
 from cartwheel.operators.mining import connected_components
-from cartwheel.sources.storage import fresh_location
+from cartwheel.sources.storage import shared_dir
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
@@ -116,7 +116,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between distinct shingle sets that hold every component together."""
-    spark = docs.sparkSession
     tables = classes.select("row", F.posexplode("left").alias("i", "x"), "right").select(
         "row", "i", "x", F.posexplode("right").alias("j", "y")).select(
         "row", F.xxhash64("i", "x", "j", "y").alias("key"))
@@ -129,9 +128,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         found.select(F.struct(F.col("first_doc").alias("doc_id")).alias("key")).distinct(), "key", "left_semi")
     shingles = texts.select(word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
         releasing(_sets), "set_a long, set_b long, shingles array<long>")
-    location = fresh_location(spark, "shingle-sets")
-    found.join(shingles, ["set_a", "set_b"]).select("row", "shingles").dropDuplicates(["row"]).write.parquet(location)
-    sets = spark.read.parquet(location)
+    sets = found.join(shingles, ["set_a", "set_b"]).select("row", "shingles").dropDuplicates(["row"]).checkpoint()
 
     # Shingles of one candidate alone cannot be shared, which bounds its similarity to any other.
     own = sets.select("row", F.explode("shingles").alias("s")).groupBy("s").agg(
@@ -177,12 +174,10 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     Rows of one component are near copies of each other, whatever their ids; ``component_id`` is their smallest
     ``doc_id``. Rows without words have null components and their own ids.
     """
-    spark = docs.sparkSession
-    location = fresh_location(spark, "minhash")
-    docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
+    shared_dir(docs.sparkSession)
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(
         releasing(_sign), "doc_id long, text_hash long, n long, set_a long, set_b long, left array<long>, right array<long>").withColumn(
-        "row", F.monotonically_increasing_id()).write.parquet(location)
-    signed = spark.read.parquet(location)
+        "row", F.monotonically_increasing_id()).checkpoint()
 
     groups = signed.where("n > 0").groupBy("set_a", "set_b").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("smallest"))

@@ -117,8 +117,9 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     document that windows of earlier documents cover, in order."""
     spark = docs.sparkSession
     location = fresh_location(spark, "reference-blocks")
-    keyed = _keyed(docs.select("doc_id", "text")).select("doc", "text_hash", word_hashes(F.col("text")).alias("words"))
-    keyed.mapInArrow(
+    keyed = _keyed(docs.select("doc_id", "text")).drop("doc_id")
+    hashed = lambda rows: rows.withColumn("words", word_hashes(F.col("text"))).drop("text")
+    hashed(keyed).mapInArrow(
         releasing(_index), "doc long, text_hash long, start long, windows long, anchor long, content long").write.parquet(location)
     parsed = spark.read.parquet(location)
 
@@ -132,7 +133,8 @@ def duplicate_spans(docs: DataFrame) -> DataFrame:
     several = held.groupBy("anchor").agg(F.min("content").alias("lo"), F.max("content").alias("hi")).where("lo <> hi")
     asked = held.join(several.select("anchor"), "anchor").groupBy(F.col("holder").alias("doc")).agg(
         F.collect_list("content").alias("asked"))
-    windows = keyed.join(asked, "doc").mapInArrow(
+    # Texts are shuffled and then hashed: they compress, and hashes do not.
+    windows = hashed(keyed.join(asked, "doc")).mapInArrow(
         releasing(_open_windows), "doc long, text_hash long, start long, window long").checkpoint()
     earliest = windows.groupBy("window").agg(F.min("doc").alias("holder"), F.max("doc").alias("last")).where("holder < last")
     part = windows.join(earliest.select("window", "holder"), "window").where("holder < doc").select(
@@ -158,9 +160,9 @@ def _without(tokens: Column, spans: Column) -> Column:
 
 def _edited(docs: DataFrame) -> DataFrame:
     """``row``, the whole row of ``docs``, with its new ``text``, and ``n_words`` and ``n_removed``."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text")
-    found = _keyed(rows).join(duplicate_spans(docs), ["doc", "text_hash"], "left").withColumn(
-        "words", words(F.col("text")))
+    rows = _keyed(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text"))
+    found = rows.drop("doc_id", "text").join(duplicate_spans(docs), ["doc", "text_hash"], "left").withColumns(
+        {"text": F.col("row.text"), "words": words(F.col("row.text"))})
     removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
                          F.lit(0).cast("long"))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
