@@ -6,8 +6,8 @@ is invalid when
 * ``fields``: a field is missing (null: the line had too few fields), or the
   line had too many (``_extra_fields`` from a CSV scan);
 * ``type``: a typed field does not parse (see ``functions.parsing``);
-* ``reference``: a reference has no parent row. Parents match by exact text
-  and ``''`` never matches.
+* ``reference``: a reference has no parent row. Parents match by exact text;
+  a reference in the table's ``filled`` columns must not be ``''`` either.
 
 A line's kind is the first that applies, in that order. Reference checks
 join the lines with the distinct references that have no parent.
@@ -61,7 +61,8 @@ def validate(lines: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame
     parsed = {c: parse_field(F.col(to_file[c]), kind) for c, kind in spec.typed.items()}
     type_bad = {c: F.col(to_file[c]).isNotNull() & parsed[c].isNull() for c in spec.typed}
     ref_bad = {
-        c: F.col(to_file[c]).isNotNull() & ((F.col(to_file[c]) == "") | F.col(f"_no_{c}").isNotNull())
+        c: F.col(to_file[c]).isNotNull() & (
+            F.col(f"_no_{c}").isNotNull() | (F.col(to_file[c]) == "" if c in spec.filled else F.lit(False)))
         for c in (parent_keys or {})
     }
     any_type = F.lit(False)

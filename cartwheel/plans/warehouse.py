@@ -221,7 +221,7 @@ def _table_ctes(name: str) -> str:
         f"({to_file[c]} IS NOT NULL AND ({_duck_parse(to_file[c], k)}) IS NULL)" for c, k in spec.typed.items()
     ) or "FALSE"
     bad_ref = " OR ".join(
-        f"({to_file[c]} IS NOT NULL AND ({to_file[c]} = '' OR NOT EXISTS "
+        f"({to_file[c]} IS NOT NULL AND ({f"{to_file[c]} = '' OR " if c in spec.filled else ''}NOT EXISTS "
         f"(SELECT 1 FROM {par}_after x WHERE x.{SPECS[par].key} = l.{to_file[c]})))"
         for c, par in spec.parents.items()
     ) or "FALSE"
@@ -267,7 +267,7 @@ def _violation_selects(name: str) -> str:
     for c, par in spec.parents.items():
         f = to_file[c]
         parts.append(f"SELECT '{name}', file_name, line_no, '{f}', {f} FROM {name}_lines l "
-                     f"WHERE _kind = 'reference' AND ({f} = '' OR NOT EXISTS "
+                     f"WHERE _kind = 'reference' AND ({f"{f} = '' OR " if c in spec.filled else ''}NOT EXISTS "
                      f"(SELECT 1 FROM {par}_after x WHERE x.{SPECS[par].key} = l.{f}))")
     return "\nUNION ALL ".join(parts)
 

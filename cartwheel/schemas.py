@@ -35,6 +35,8 @@ class TableSpec:
     typed: dict[str, str] = field(default_factory=dict)
     # reference column -> parent table name
     parents: dict[str, str] = field(default_factory=dict)
+    # reference columns that must not be empty, even if a parent's key is
+    filled: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -106,6 +108,7 @@ ORDERS = TableSpec(
     file_columns=("order_id", "customer_id", "order_date", "status", "payment_method"),
     typed={"order_date": "timestamp"},
     parents={"customer_id": "customers"},
+    filled=("customer_id",),
 )
 
 ORDER_ITEMS = TableSpec(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-COMMIT_SCHEMA = "version string, attempt string, has_table boolean, has_changes boolean, files array<string>"
+COMMIT_SCHEMA = "version string, attempt string, has_table boolean, files array<string>"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,6 @@ class Commit:
     version: str
     attempt: str      # folder of the committed attempt
     has_table: bool   # a full table in <attempt>/table
-    has_changes: bool = False  # changed rows only, in <attempt>/changes
     files: tuple[str, ...] = ()  # raw files that the version applied
 
 
@@ -62,8 +61,7 @@ class VersionedTable:
             except AnalysisException:
                 rows = []
             for r in sorted(rows, key=lambda r: (r.version, r.attempt)):
-                self._log.setdefault(r.version, Commit(r.version, r.attempt, bool(r.has_table),
-                                                       bool(r.has_changes), tuple(r.files or ())))
+                self._log.setdefault(r.version, Commit(r.version, r.attempt, bool(r.has_table), tuple(r.files or ())))
         return self._log
 
     def versions(self) -> list[str]:
@@ -85,7 +83,7 @@ class VersionedTable:
 
     def read(self, attempt: str, part: str = "table") -> DataFrame:
         reader = self.spark.read
-        if self.schema is not None and part in ("table", "changes"):
+        if self.schema is not None and part == "table":
             reader = reader.schema(self.schema)
         return reader.parquet(f"{attempt}/{part}")
 
@@ -109,11 +107,7 @@ class VersionedTable:
         """A new, unused attempt folder for ``version``."""
         return f"{self.root}/attempts/{version}-{uuid.uuid4().hex}"
 
-    def commits(self, before: str | None = None) -> list[Commit]:
-        """Committed versions (below ``before``), oldest first."""
-        return [c for v, c in sorted(self._commits().items()) if before is None or v < before]
-
-    def commit(self, version: str, attempt: str, has_table: bool = True, has_changes: bool = False,
+    def commit(self, version: str, attempt: str, has_table: bool = True,
                files: list[str] | tuple[str, ...] = ()) -> Commit:
         """Record ``attempt`` as ``version``; an already committed version keeps its first attempt."""
         existing = self.committed(version)
@@ -121,10 +115,9 @@ class VersionedTable:
             return existing
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), F.lit(has_table).alias("has_table"),
-            F.lit(has_changes).alias("has_changes"),
             F.array(*[F.lit(f) for f in files]).cast("array<string>").alias("files"))
         entry.write.mode("errorifexists").parquet(f"{self.root}/_commits/{version}-{uuid.uuid4().hex}")
-        commit = Commit(version, attempt, has_table, has_changes, tuple(files))
+        commit = Commit(version, attempt, has_table, tuple(files))
         self._commits()[version] = commit
         return commit
 
@@ -152,81 +145,3 @@ class VersionedTable:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
-
-
-class KeyedVersions:
-    """A keyed table kept as snapshots plus change sets, merged when read.
-
-    A version holds either a full snapshot, the rows whose key changed, or
-    both. The table at a version is the newest snapshot at or before it (or
-    the initial table) with every later change set applied: per key the row
-    of the newest version wins. Writing a change costs the size of the
-    change, not of the table; every ``snapshot_every`` change sets the writer
-    also stores a snapshot, so a read merges at most that many change sets.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
-                 initial: str | None = None, snapshot_every: int = 8):
-        self.store = VersionedTable(spark, root, schema, initial)
-        self.spark = spark
-        self.schema = schema
-        self.key = key
-        self.snapshot_every = snapshot_every
-        self._states: dict[str | None, DataFrame] = {}
-
-    @property
-    def root(self) -> str:
-        return self.store.root
-
-    def committed(self, version: str) -> Commit | None:
-        return self.store.committed(version)
-
-    def _pending(self, before: str | None) -> tuple[Commit | None, list[Commit]]:
-        commits = self.store.commits(before)
-        snapshot = None
-        for c in commits:
-            if c.has_table:
-                snapshot = c
-        after = [c for c in commits if c.has_changes and (snapshot is None or c.version > snapshot.version)]
-        return snapshot, after
-
-    def state(self, before: str | None = None) -> DataFrame:
-        """The table as of the newest version below ``before`` (all versions when None)."""
-        commits = self.store.commits(before)
-        newest = commits[-1].version if commits else None
-        if newest not in self._states:
-            self._states[newest] = self._merge(before)
-        return self._states[newest]
-
-    def _merge(self, before: str | None) -> DataFrame:
-        snapshot, changes = self._pending(before)
-        base = self.store.read(snapshot.attempt) if snapshot is not None else self.store.initial_table()
-        if not changes:
-            return base
-        others = [f.name for f in self.schema.fields if f.name != self.key]
-        stacked = None
-        for c in changes:
-            part = self.store.read(c.attempt, "changes").select(*base.columns).withColumn("_version", F.lit(c.version))
-            stacked = part if stacked is None else stacked.unionByName(part)
-        newest = stacked.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("_version")).alias("_row")).select(
-            self.key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        return base.join(newest.select(self.key), self.key, "left_anti").unionByName(newest.select(*base.columns))
-
-    def new_attempt(self, version: str) -> str:
-        return self.store.new_attempt(version)
-
-    def write_changes(self, version: str, attempt: str, changes: DataFrame, full: DataFrame) -> bool:
-        """Store ``changes`` in ``attempt``, and ``full`` as a snapshot when one is due; True if a snapshot was written."""
-        changes.write.mode("errorifexists").parquet(f"{attempt}/changes")
-        _, pending = self._pending(version)
-        if len(pending) + 1 >= self.snapshot_every:
-            full.write.mode("errorifexists").parquet(f"{attempt}/table")
-            return True
-        return False
-
-    def commit(self, version: str, attempt: str, has_table: bool, has_changes: bool,
-               files: list[str] | tuple[str, ...] = ()) -> Commit:
-        return self.store.commit(version, attempt, has_table=has_table, has_changes=has_changes, files=files)
-
-    def parts(self, part: str, schema: str) -> DataFrame:
-        return self.store.parts(part, schema)

@@ -71,18 +71,18 @@ def test_ingest_survives_restart_and_replay(spark, setup):
 
     # Replaying an applied batch writes nothing and changes nothing.
     table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
-    versions_before = table.store.versions()
+    versions_before = table.versions()
     ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[0], ORDERS.landing_schema), 0, table,
                        {"customer_id": customers.select("customer_id")})
-    assert table.store.versions() == versions_before
-    assert sorted(table.state().collect()) == sorted(want.collect())
+    assert table.versions() == versions_before
+    assert sorted(table.latest().collect()) == sorted(want.collect())
 
     # Nor does an applied file that arrives again in a new batch, also for a new process.
     table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
     for batch, index in ((7, 0), (8, 1)):
         ingest.apply_batch(spark, ORDERS, spark.createDataFrame(FILES[index], ORDERS.landing_schema), batch, table,
                            {"customer_id": customers.select("customer_id")})
-    assert table.store.versions() == versions_before
+    assert table.versions() == versions_before
 
 
 def test_quarantine_takes_a_repeated_file_once(spark, setup):
@@ -148,21 +148,64 @@ def test_hourly_counts_close_after_lateness(spark, setup):
     assert closed == {dt.datetime(2026, 1, 1, 10): 1, dt.datetime(2026, 1, 1, 11): 1}
 
 
-def test_keyed_versions_merge_changes_and_snapshots(spark, tmp_path):
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from cartwheel.sources.versions import KeyedVersions
-
-    schema = StructType([StructField("k", StringType()), StructField("v", StringType())])
-    table = KeyedVersions(spark, str(tmp_path), schema, "k", snapshot_every=3)
-    want = {}
-    for i in range(7):
-        version = f"{i:04d}"
-        changes = spark.createDataFrame([(f"k{j}", f"v{i}") for j in range(i % 4, 5, 2)], schema)
-        full = table.state(before=version).join(changes.select("k"), "k", "left_anti").unionByName(changes)
-        attempt = table.new_attempt(version)
-        snap = table.write_changes(version, attempt, changes, full)
-        table.commit(version, attempt, has_table=snap, has_changes=True)
-        want.update({r.k: r.v for r in changes.collect()})
-        assert {r.k: r.v for r in table.state().collect()} == want
-    assert any(c.has_table for c in table.store.commits())
+def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
+    """Made-up files: one run for all, one run each, and a file that comes again after newer ones."""
+    stored, orders, items = str(tmp_path / "stored"), "order_id,customer_id,order_date,status,payment_method", \
+        "order_item_id,order_id,product_id,quantity,unit_price,discount"
+    spark.createDataFrame([("c0", "Old", None, None, None, None, None)], CUSTOMERS.schema).write.parquet(f"{stored}/shop_customers.parquet")
+    for spec in (PRODUCTS, ORDERS, ORDER_ITEMS):
+        spark.createDataFrame([], spec.schema).write.parquet(f"{stored}/{spec.stored_name}.parquet")
+    files = [
+        ("customers/1.csv", 'customer_id,name,email,signup_date,country,state,city\nc1,"Ana ""A"",\nLima",,2026-01-01,Brasil,SP,\n'),
+        ("products/1.csv", "product_id,sku,name,category,price\np1,S1,Lamp,Home,10.5\n"),
+        ("orders/2026-01-01/1.csv", f"{orders}\no1,c1,2026-01-01 10:00:00,pending,pix\no2,c0,2026-01-01 11:00:00,paid,pix\n"),
+        ("orders/2026-01-02/1.csv", f"{orders}\no2,c1,ontem,paid,pix\no1,c1,2026-01-01 10:00:00,lost,pix\n"),
+        ("orders/2026-01-03/1.csv", f"{orders}\no1,c1,2026-01-01 10:00:00,paid,pix\n"),
+        ("order_items/1.csv", f"{items}\ni1,o1,p1,2,10.50,0.0\n"),
+        ("order_items/2.csv", f"{items}\ni2,o9,p1,2,10.50,0.0\n"),
+    ]
+
+    def arrive(root, name, text):
+        path = root / "raw" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+    def load(root):
+        ingest.load_arrivals(spark, str(root / "raw"), str(root / "checkpoint"), str(root / "tables"), stored).awaitTermination()
+        return {name: sorted(map(tuple, t.latest().collect()))
+                for name, t in ingest.warehouse_targets(spark, str(root / "tables"), stored).items()}
+
+    for file in files:
+        arrive(tmp_path / "once", *file)
+    whole = load(tmp_path / "once")
+    assert whole == {
+        "customers": [("c0", "Old", None, None, None, None, None), ("c1", 'Ana "A",\nLima', "", dt.date(2026, 1, 1), "Brasil", "SP", "")],
+        "products": [("p1", "S1", "Lamp", "Home", D("10.50"))],
+        "orders": [("o1", "c1", dt.datetime(2026, 1, 1, 10), "paid", "pix"), ("o2", "c0", dt.datetime(2026, 1, 1, 11), "paid", "pix")],
+        "order_items": [("i1", "o1", "p1", 2, D("10.50"), D("0.00"))]}
+    bad = {(r.file_name.rsplit("/raw/", 1)[1], r.first_bad_line, r.reason) for name in ("orders", "order_items")
+           for r in ingest.rejected(spark, str(tmp_path / "once" / "tables" / name)).collect()}
+    assert bad == {("orders/2026-01-02/1.csv", 2, "type"), ("order_items/2.csv", 2, "reference")}
+
+    for file in files:
+        arrive(tmp_path / "each", *file)
+        last = load(tmp_path / "each")
+    assert last == whole
+    arrive(tmp_path / "each", *files[2])
+    assert load(tmp_path / "each") == whole
+    # A new checkpoint delivers every file once more, and a new one; the tables know what they have applied.
+    arrive(tmp_path / "each", "orders/2026-01-04/1.csv", f"{orders}\no3,c1,2026-01-04 10:00:00,paid,pix\n")
+    ingest.load_arrivals(spark, str(tmp_path / "each" / "raw"), str(tmp_path / "new"), str(tmp_path / "each" / "tables"),
+                         stored).awaitTermination()
+    whole["orders"].append(("o3", "c1", dt.datetime(2026, 1, 4, 10), "paid", "pix"))
+    assert load(tmp_path / "each") == whole
+
+
+def test_an_order_line_may_refer_to_an_empty_key(spark):
+    # Made up: a product whose key is the empty text. Orders must name their customer.
+    lines = spark.createDataFrame([("f", 2, "i1", "o1", "", "1", "1.00", "0")], ORDER_ITEMS.landing_schema)
+    keys = {"order_id": spark.createDataFrame([("o1",)], "k string"), "products_id": spark.createDataFrame([("",)], "k string")}
+    assert plan_load(spark.createDataFrame([], ORDER_ITEMS.schema), lines, ORDER_ITEMS, keys).table.count() == 1
+    order = spark.createDataFrame([("f", 2, "o1", "", "2026-01-01 10:00:00", "paid", "pix")], ORDERS.landing_schema)
+    customers = {"customer_id": spark.createDataFrame([("",)], "k string")}
+    assert plan_load(spark.createDataFrame([], ORDERS.schema), order, ORDERS, customers).table.count() == 0
