@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import month_of, money_or_zero, quarter_of, ratio
 from cartwheel.operators.calendar import period_calendar
-from cartwheel.operators.marts import SALES_COLUMNS, sales_sql
+from cartwheel.operators.marts import SALE_MONTH, SALES_COLUMNS, sales_sql
 from cartwheel.operators.ordered import count_before, running_total
 from cartwheel.sources.storage import shared_dir
 
@@ -35,11 +35,15 @@ def revenue_sum():
 
 def filter_period(sales: DataFrame, start: str = "2025-09-01 00:00:00",
                   end: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Sales lines with ``start <= order_date < end``; the filter reaches the scan."""
-    return sales.where(
-        (F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("order_date") < F.lit(end).cast("timestamp_ntz"))
-    )
+    """Sales lines with ``start <= order_date < end``; the filter reaches the scan.
+
+    Of a sales summary stored by month, only the period's months are read.
+    """
+    first, last = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
+    if SALE_MONTH in sales.columns:
+        sales = sales.where(F.col(SALE_MONTH).between(
+            month_of(first), month_of(F.timestamp_add("MICROSECOND", F.lit(-1), last))))
+    return sales.where((F.col("order_date") >= first) & (F.col("order_date") < last))
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:

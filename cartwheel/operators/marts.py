@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import day_of, line_value, ratio
+from cartwheel.functions.columns import day_of, line_value, month_of, ratio
 
 SALES_COLUMNS = [
     "order_id", "order_date", "customer_id", "customer_name", "products_id", "product_name",
@@ -28,6 +28,16 @@ SALES_COLUMNS = [
 ]
 
 
+# The stored mart has a folder for each of these, so that a period opens its own months alone. Lines without a
+# date have a folder of their own.
+SALE_MONTH = "sale_month"
+
+
+def by_month(sales: DataFrame) -> DataFrame:
+    """``sales`` with its month, spread so that every month's lines are written to few, evenly sized files."""
+    return sales.withColumn(SALE_MONTH, month_of("order_date")).hint("rebalance", SALE_MONTH)
+
+
 def order_item_totals(order_items: DataFrame) -> DataFrame:
     """Every order line as stored, with ``total_value``; no join."""
     return order_items.select(

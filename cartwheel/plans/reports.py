@@ -34,7 +34,7 @@ def _stored_mart(spark: SparkSession, root: str, name: str, location: str | None
 # Marts (stored) ------------------------------------------------------------
 
 def sales_summary(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
-    return _stored_mart(spark, root, "sales_summary", location, refresh)
+    return _stored_mart(spark, root, "sales_summary", location, refresh).select(*marts.SALES_COLUMNS)
 
 
 def customer_activity(spark: SparkSession, root: str, location: str | None = None, refresh: bool = False) -> DataFrame:
@@ -82,7 +82,7 @@ def dashboard_pages(spark: SparkSession, root: str, location: str | None = None,
 
     The sales lines are joined and stored once; every measure reads them from there.
     """
-    pages = dashboard.dashboard_pages(sales_summary(spark, root), start, end)
+    pages = dashboard.dashboard_pages(_stored_mart(spark, root, "sales_summary", None, False), start, end)
     return materialize(pages, location or fresh_location(spark, "dashboard"), refresh=True)
 
 
@@ -93,8 +93,13 @@ def order_item_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_in_period(spark: SparkSession, root: str, start: str = "2025-09-01 00:00:00",
-                    end: str = "2026-01-01 00:00:00") -> DataFrame:
-    return kpis.filter_period(sales_lines(spark, root), start, end)
+                    end: str = "2026-01-01 00:00:00", location: str | None = None) -> DataFrame:
+    """The period's lines of the sales summary at ``location``, which is built if it is missing.
+
+    The mart is stored by month, so only the period's months are read.
+    """
+    sales = _stored_mart(spark, root, "sales_summary", location, refresh=False)
+    return kpis.filter_period(sales, start, end).select(*marts.SALES_COLUMNS)
 
 
 def _over_sales(fn):

@@ -57,7 +57,8 @@ def version_stamp() -> str:
     return f"{time.time_ns():020d}"
 
 
-def materialize(df: DataFrame, location: str, refresh: bool = False) -> DataFrame:
+def materialize(df: DataFrame, location: str, refresh: bool = False,
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store a query result as a versioned table at ``location``; return the stored table.
 
     Without ``refresh`` a table that has a version is left exactly as it is,
@@ -69,4 +70,4 @@ def materialize(df: DataFrame, location: str, refresh: bool = False) -> DataFram
     table = VersionedTable(df.sparkSession, location)
     if not refresh and table.latest_commit() is not None:
         return table.latest()
-    return table.write(version_stamp(), df)
+    return table.write(version_stamp(), df, partition_by=partition_by)

@@ -121,12 +121,13 @@ class VersionedTable:
         self._commits()[version] = commit
         return commit
 
-    def write(self, version: str, df: DataFrame, files: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    def write(self, version: str, df: DataFrame, files: list[str] | tuple[str, ...] = (),
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as ``version`` (unless committed already) and return the committed table."""
         existing = self.committed(version)
         if existing is None:
             attempt = self.new_attempt(version)
-            df.write.mode("errorifexists").parquet(f"{attempt}/table")
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{attempt}/table")
             existing = self.commit(version, attempt, files=files)
         return self.read(existing.attempt)
 

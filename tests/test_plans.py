@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 
+from cartwheel.operators import marts
 from cartwheel.plans import analytics, audits, exports, generate, models, reports, warehouse
+from cartwheel.sources.warehouse import read_warehouse
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -43,3 +48,16 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, sf_tiny, job, capsys
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+def test_a_period_opens_its_own_months(spark, odd_dir, scratch):
+    whole = reports.sales_summary(spark, odd_dir, location=scratch)
+    period = reports.sales_in_period(spark, odd_dir, "2025-09-10 00:00:00", "2025-11-01 00:00:00", location=scratch)
+    filters = re.search(r"PartitionFilters: \[([^]]*)]", period._jdf.queryExecution().executedPlan().toString())[1]
+    assert "sale_month" in filters and "2025-09-01" in filters and "2025-10-01" in filters and "2025-11" not in filters
+    first, last = dt.datetime(2025, 9, 10), dt.datetime(2025, 11, 1)
+    lines = whole.collect()
+    assert sorted(map(str, period.collect())) == sorted(str(r) for r in lines if r.order_date and first <= r.order_date < last)
+    t = read_warehouse(spark, odd_dir)
+    undated = marts.sales_summary(t.orders, t.customers, t.order_items, t.products).where("order_date IS NULL").count()
+    assert sum(r.order_date is None for r in lines) == undated
