@@ -110,6 +110,57 @@ def plan_load(stored: DataFrame, lines: DataFrame, spec: TableSpec,
     return LoadPlan(spec=spec, checked=checked, verdicts=verdicts, changes=latest, table=table)
 
 
+@dataclass
+class LinePlan:
+    """The lazy results of loading a table's valid lines and setting the others aside."""
+
+    spec: TableSpec
+    checked: DataFrame      # raw lines with check results
+    valid: DataFrame        # valid lines, typed, with their file_name and line_no
+    table: DataFrame        # the upserted table
+
+    def quarantined(self) -> DataFrame:
+        """Each invalid line once, with its table and all raw fields as they came."""
+        return self.checked.where(F.col("_kind").isNotNull()).select(
+            F.lit(self.spec.name).alias("table_name"), "file_name", "line_no", *self.spec.file_columns).distinct()
+
+
+def plan_valid_lines(stored: DataFrame, lines: DataFrame, spec: TableSpec,
+                     parent_keys: dict[str, DataFrame] | None = None,
+                     fix: Callable[[DataFrame], DataFrame] | None = None) -> LinePlan:
+    """Like ``plan_load``, but an invalid line keeps only itself out, not its file."""
+    checked = validate(lines, spec, parent_keys)
+    if fix is not None:
+        checked = fix(checked)
+    valid = coerce_types(checked.where(F.col("_kind").isNull()), spec)
+    table = upsert(stored.select(*spec.columns), keep_last(valid, spec.key, spec.columns), spec.key)
+    return LinePlan(spec, checked, valid, table)
+
+
+def file_date() -> Column:
+    """The date of a raw file: the folder in its name that is one."""
+    return F.regexp_extract("file_name", r"/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+
+
+def dated_versions(stored: DataFrame, valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key`` and ``versions``, an array of ``start`` and ``columns`` in order of time, one row per key.
+
+    A stored row has no start. A line's values hold from the date of its file;
+    of one date's lines the last counts.
+    """
+    arrived = valid.groupBy(key, file_date().alias("start")).agg(
+        F.max_by(F.struct(*columns), F.struct("file_name", "line_no")).alias("row"))
+    first = stored.select(key, F.lit(None).cast("date").alias("start"), F.struct(*columns).alias("row"))
+    return first.unionByName(arrived).where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("start", F.col("row")))).alias("versions"))
+
+
+def version_at(versions: Column, day: Column) -> Column:
+    """The version that held on ``day``: the last begun by then, else the first; without a day, the last of all."""
+    begun = F.filter(versions, lambda v: day.isNull() | v["start"].isNull() | (v["start"] <= day))
+    return F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get(versions, 0))["row"]
+
+
 def _as_text(column: str, spec: TableSpec) -> Column:
     """A value as text; timestamps always have six digits after the second."""
     if spec.typed.get(column) == "timestamp":

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import day_of, line_value, month_of, ratio
+from cartwheel.operators.load import version_at
 
 SALES_COLUMNS = [
     "order_id", "order_date", "customer_id", "customer_name", "products_id", "product_name",
@@ -70,6 +71,25 @@ def sales_summary(orders: DataFrame, customers: DataFrame, order_items: DataFram
     )
 
 
+def sales_as_ordered(orders: DataFrame, order_items: DataFrame, customer_versions: DataFrame,
+                     product_versions: DataFrame) -> DataFrame:
+    """The lines of the sales summary with the customer's place and the product's category and list price
+    as they stood when the order was made.
+
+    Versions come from ``load.dated_versions``, one row per customer or product,
+    so a record's past adds no rows to the joins.
+    """
+    lines = order_items.select("order_item_id", "order_id", "products_id", line_value().alias("total_value"))
+    placed = lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id").withColumn(
+        "_day", day_of("order_date"))
+    customer, product = version_at(F.col("_places"), F.col("_day")), version_at(F.col("_prices"), F.col("_day"))
+    return placed.join(customer_versions.withColumnRenamed("versions", "_places"), "customer_id").withColumn(
+        "_customer", customer).drop("_places").join(
+        product_versions.withColumnRenamed("versions", "_prices"), "products_id").withColumn("_product", product).select(
+        "order_item_id", "order_id", "order_date", "customer_id", "_customer.state", "_customer.city", "products_id",
+        "_product.category", F.col("_product.price").alias("list_price"), "total_value")
+
+
 def customer_activity(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per customer, buyer or not.
 

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import PATTERNS
-from cartwheel.operators.load import LoadPlan, changed_values, plan_load, record_versions
+from cartwheel.operators.load import (
+    LinePlan,
+    LoadPlan,
+    changed_values,
+    dated_versions,
+    plan_load,
+    plan_valid_lines,
+    record_versions,
+)
+from cartwheel.operators.marts import sales_as_ordered
 from cartwheel.schemas import LOAD_ORDER, SPECS
 from cartwheel.sources.files import read_raw_files
 from cartwheel.sources.storage import fresh_location
@@ -180,6 +189,47 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return record_versions(read_warehouse(spark, root).customers, plan)
 
 
+def load_lines(spark: SparkSession, stored: dict[str, DataFrame], landing: dict[str, DataFrame],
+               out_root: str) -> dict[str, LinePlan]:
+    """Load every valid line of all four tables, parents first, and set the invalid ones aside.
+
+    The tables are written as new versions at ``out_root``, each table's invalid
+    lines to ``<out_root>/_reports/invalid_lines/<table>``. Returned plans read
+    what was written. The stored tables stay as they are, so loading the same
+    files again gives the same tables and the same quarantine.
+    """
+    done: dict[str, LinePlan] = {}
+    for name in LOAD_ORDER:
+        spec = SPECS[name]
+        parents = {col: done[parent].table.select(SPECS[parent].key) for col, parent in spec.parents.items()}
+        plan = plan_valid_lines(stored[name], landing[name], spec, parents, fix=lambda df: df.checkpoint())
+        location = stored_path(out_root, spec)
+        plan.table.write.mode("errorifexists").parquet(location)
+        plan.quarantined().write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_reports/invalid_lines/{name}")
+        plan.table = scan_table(spark, location, spec)
+        done[name] = plan
+    return done
+
+
+def _load_lines(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, LinePlan]]:
+    t = read_warehouse(spark, root)
+    stored = {n: t[n] for n in SPECS}
+    return stored, load_lines(spark, stored, read_landing_all(spark, root), fresh_location(spark, "warehouse"))
+
+
+def load_valid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines after a load in which an invalid line keeps only itself out, not its whole file."""
+    return _load_lines(spark, root)[1]["order_items"].table
+
+
+def sales_at_order_time(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines with the customer's place and the product's category and list price when the order was made."""
+    stored, done = _load_lines(spark, root)
+    versions = lambda name, columns: dated_versions(stored[name], done[name].valid, SPECS[name].key, columns)
+    return sales_as_ordered(done["orders"].table, done["order_items"].table, versions("customers", ["state", "city"]),
+                            versions("products", ["category", "price"]))
+
+
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create each missing base table at ``root`` empty and typed; report what existed."""
     rows = []
@@ -194,7 +244,8 @@ def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "TableLoad", "customer_history", "ensure_tables", "load_changes", "landing_violations", "load_all", "load_customers", "load_order_items",
-    "load_from_files", "load_orders", "load_products", "load_table", "load_warehouse", "rejected_files",
+    "load_from_files", "load_lines", "load_orders", "load_products", "load_table", "load_valid_lines", "load_warehouse",
+    "rejected_files", "sales_at_order_time",
 ]
 
 
@@ -212,7 +263,7 @@ def _duck_parse(col: str, kind: str) -> str:
             f"THEN try_cast(trim({col}) AS {_DUCK_TYPES[kind]}) END")
 
 
-def _table_ctes(name: str) -> str:
+def _table_ctes(name: str, by_line: bool = False) -> str:
     spec = SPECS[name]
     p = name
     to_file = {t: f for f, t in spec.file_to_table().items()}
@@ -229,6 +280,7 @@ def _table_ctes(name: str) -> str:
         (f"({_duck_parse(to_file[c], spec.typed[c])}) AS {c}" if c in spec.typed else f"{to_file[c]} AS {c}")
         for c in spec.columns
     )
+    accepted = "_kind IS NULL" if by_line else f"file_name IN (SELECT file_name FROM {p}_files WHERE bad_lines = 0)"
     return f"""{p}_lines AS (
   SELECT l.*, CASE WHEN {short} THEN 'fields' WHEN {bad_type} THEN 'type'
                   WHEN {bad_ref} THEN 'reference' END AS _kind
@@ -240,7 +292,7 @@ def _table_ctes(name: str) -> str:
   FROM {p}_lines GROUP BY file_name),
 {p}_last AS (
   SELECT * FROM {p}_lines
-  WHERE file_name IN (SELECT file_name FROM {p}_files WHERE bad_lines = 0)
+  WHERE {accepted}
   QUALIFY ROW_NUMBER() OVER (PARTITION BY {to_file[spec.key]} ORDER BY file_name DESC, line_no DESC) = 1),
 {p}_new AS (SELECT {values} FROM {p}_last),
 {p}_after AS (
@@ -248,9 +300,9 @@ def _table_ctes(name: str) -> str:
   UNION ALL SELECT * FROM {p}_new)"""
 
 
-def _chain(upto: str) -> str:
+def _chain(upto: str, by_line: bool = False) -> str:
     names = LOAD_ORDER[: LOAD_ORDER.index(upto) + 1]
-    return "WITH " + ",\n".join(_table_ctes(n) for n in names)
+    return "WITH " + ",\n".join(_table_ctes(n, by_line) for n in names)
 
 
 def _violation_selects(name: str) -> str:
@@ -277,6 +329,8 @@ LOAD_PRODUCTS_SQL = _chain("products") + "\nSELECT * FROM products_after"
 LOAD_ORDERS_SQL = _chain("orders") + "\nSELECT * FROM orders_after"
 LOAD_ORDER_ITEMS_SQL = _chain("order_items") + "\nSELECT * FROM order_items_after"
 
+LOAD_VALID_LINES_SQL = _chain("order_items", by_line=True) + "\nSELECT * FROM order_items_after"
+
 LOAD_ALL_SQL = _chain("order_items") + "\n" + "\nUNION ALL ".join(
     f"""SELECT '{n}' AS table_name,
        (SELECT COUNT(*) FROM {n}_files WHERE bad_lines = 0) AS files_accepted,
