@@ -139,7 +139,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> Model:
     bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(
         releasing(_bags), "buckets array<int>, times array<float>, toxic int").toArrow()
     columns = [bags.column(c).to_pylist() if c == "toxic" else bags.column(c) for c in bags.column_names]
-    return train([(np.asarray(b.values), np.asarray(t.values), y) for b, t, y in zip(*columns)])
+    model = train([(np.asarray(b.values), np.asarray(t.values), y) for b, t, y in zip(*columns)])
+    del bags, columns
+    release_memory()
+    return model
 
 
 def score_texts(model: Model, texts: pa.Array, block_bytes: int = 2 << 20) -> np.ndarray:
