@@ -63,6 +63,17 @@ def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), offsets - offsets[0]
 
 
+def _packed(buckets: np.ndarray, times: np.ndarray) -> bytes:
+    """A bag in a few bytes a bucket, so that thousands of them take little of the driver's memory."""
+    return pa.compress(np.diff(buckets, prepend=0).astype("<u2").tobytes() + times.astype("<f4").tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(bag: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    content = pa.decompress(bag, 6 * size, "zstd", asbytes=True) if size else b""
+    return (np.cumsum(np.frombuffer(content, "<u2", size), dtype=np.int32),
+            np.frombuffer(content, "<f4", size, 2 * size) if size else np.zeros(0, np.float32))
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its buckets and how often each occurs."""
     for whole in batches:
@@ -74,11 +85,10 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 buckets, owners = subwords(words.take(pa.array(own)))
                 n = np.bincount(buckets, times[owners], BUCKETS) if len(buckets) else np.zeros(BUCKETS)
                 used = np.flatnonzero(n)
-                rows.append((used.astype(np.int32), n[used].astype(np.float32)))
+                rows.append((_packed(used, n[used]), len(used)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.float32())), batch.column("toxic")],
-                ["buckets", "times", "toxic"])
+                [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int32()),
+                 batch.column("toxic")], ["bag", "size", "toxic"])
 
 
 def train(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps: int = 400, batch: int = 64,
@@ -137,10 +147,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> Model:
     chosen = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").mapInArrow(
-        releasing(_bags), "buckets array<int>, times array<float>, toxic int").toArrow()
-    columns = [bags.column(c).to_pylist() if c == "toxic" else bags.column(c) for c in bags.column_names]
-    model = train([(np.asarray(b.values), np.asarray(t.values), y) for b, t, y in zip(*columns)])
-    del bags, columns
+        releasing(_bags), "bag binary, size int, toxic int").toArrow()
+    model = train([(*_unpacked(row["bag"], row["size"]), row["toxic"]) for row in bags.to_pylist()])
+    del bags
     release_memory()
     return model
 
