@@ -3,15 +3,17 @@
 The reference is the corpus itself, cut into blocks where its content says so:
 consecutive ``WINDOW``-word windows that have the same smallest ``GRAM``-word
 hash, the anchor, form a block. Every block is indexed under the hash of its
-words, with the smallest document that holds it. A document is parsed greedily
-against that index: consecutive blocks that an earlier document holds in full
-join into long factors. Where a factor ends inside a block, the block's anchor
-occurs with other words around it elsewhere; only those blocks are compared
-window by window. Both parts together find exactly the windows that occur in
-an earlier document.
-
-Blocks and windows are matched by hash in Spark joins and sums, so a passage
-may occur in any share of the documents.
+words, with the first document that holds it.
+
+A document is parsed from left to right into factors. A factor copies words of
+one earlier document and goes on, block after block, as long as that document
+does. Where a factor ends inside a block, the block's anchor occurs with other
+words around it elsewhere; those blocks are compared window by window, so that
+a factor reaches its exact end. Factors so found cover exactly the windows that
+occur in an earlier document.
+
+Blocks and windows meet their holders in Spark joins and sums, so a passage may
+occur in any share of the documents.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrow import gather, lists, mix, releasing, row_blocks
@@ -112,45 +114,92 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("text_hash"))
 
 
-def duplicate_spans(docs: DataFrame) -> DataFrame:
-    """``doc``, ``text_hash`` and ``spans``: the merged word ranges (``start``, ``end``) of each
-    document that windows of earlier documents cover, in order."""
-    spark = docs.sparkSession
-    location = fresh_location(spark, "reference-blocks")
-    keyed = _keyed(docs.select("doc_id", "text")).drop("doc_id")
-    hashed = lambda rows: rows.withColumn("words", word_hashes(F.col("text"))).drop("text")
-    hashed(keyed).mapInArrow(
-        releasing(_index), "doc long, text_hash long, start long, windows long, anchor long, content long").write.parquet(location)
-    parsed = spark.read.parquet(location)
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written and read back: Spark knows its size and can split its hot keys in a join."""
+    location = fresh_location(table.sparkSession, label)
+    table.write.parquet(location)
+    return table.sparkSession.read.parquet(location)
 
-    held = parsed.groupBy("content").agg(
-        F.min("doc").alias("holder"), F.max("doc").alias("last"), F.min("anchor").alias("anchor")).checkpoint()
-    full = parsed.join(held.where("holder < last").select("content", "holder"), "content").where("holder < doc").select(
-        "doc", "text_hash", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
 
-    # An anchor with several contents may share windows between them. The smallest holder of a
+def factorise(row: np.ndarray, start: np.ndarray, end: np.ndarray, source: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Factors of each row, from the pieces ``start`` to ``end`` that ``source`` holds from its word ``at`` on.
+
+    Returns row, start, end, source and position there, one column per factor. Of pieces that start together the
+    longest counts. The next piece that reaches further continues the factor if the source goes on in the same
+    way, and otherwise begins a factor of its own where the last one ended.
+    """
+    order = np.lexsort((-end, start, row))
+    row, start, end, source, at = (x[order] for x in (row, start, end, source, at))
+    if not len(row):
+        return np.zeros((5, 0), np.int64)
+    # Rows are laid out one after the other, so that one running maximum tells how far each is parsed.
+    base = row * (int(end.max()) + 1)
+    reached = np.concatenate([[-1], np.maximum.accumulate(base + end)[:-1]])
+    further = base + end > reached
+    row, start, end, source, at, reached = (x[further] for x in (row, start, end, source, at, reached - base))
+    goes_on = np.concatenate([[False], (np.diff(row) == 0) & (np.diff(source) == 0) & (np.diff(at - start) == 0)])
+    first = np.flatnonzero(~(goes_on & (start <= reached)))
+    last = np.concatenate([first[1:], [len(row)]]) - 1
+    begin = np.maximum(start, reached)[first]
+    return np.stack([row[first], begin, end[last], source[first], at[first] + begin - start[first]])
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch.column("pieces")
+        bounds = pieces.offsets.to_numpy()
+        fields = [x.to_numpy() for x in pieces.flatten().flatten()]
+        found = factorise(np.repeat(np.arange(len(batch)), np.diff(bounds)), *fields)
+        factors = pa.StructArray.from_arrays([pa.array(x) for x in found[1:]], ["start", "end", "source", "at"])
+        offsets = np.searchsorted(found[0], np.arange(len(batch) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), batch.column("text_hash"), pa.ListArray.from_arrays(pa.array(offsets), factors)],
+            ["doc", "text_hash", "factors"])
+
+
+def duplicate_factors(docs: DataFrame) -> DataFrame:
+    """``doc``, ``text_hash`` and ``factors`` of each document that repeats an earlier one, in order.
+
+    A factor says that the words from ``start`` up to ``end`` stand in document ``source`` from word ``at`` on.
+    """
+    keyed = _keyed(docs.select("doc_id", "text")).drop("doc_id")
+    hashed = lambda rows: rows.withColumn("words", word_hashes(F.col("text"))).drop("text")
+    parsed = _stored(hashed(keyed).mapInArrow(
+        releasing(_index), "doc long, text_hash long, start long, windows long, anchor long, content long"), "blocks")
+
+    # Most anchors occur in one document alone, and their blocks share no window with another.
+    shared = _stored(parsed.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where(
+        "lo < hi").select("anchor"), "shared-anchors")
+    known = _stored(parsed.join(shared, "anchor"), "shared-blocks")
+    held = _stored(known.groupBy("content").agg(
+        F.min(F.struct("doc", "start")).alias("held"), F.max("doc").alias("last"), F.min("anchor").alias("anchor")).select(
+        "content", "anchor", "last", F.col("held.doc").alias("source"), F.col("held.start").alias("at")), "reference-blocks")
+    full = known.join(held.where("source < last").select("content", "source", "at"), "content").where("source < doc").select(
+        "doc", "text_hash", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"), "source", "at")
+
+    # An anchor with several contents may share windows between them. The first holder of a
     # content stands for all its holders.
-    several = held.groupBy("anchor").agg(F.min("content").alias("lo"), F.max("content").alias("hi")).where("lo <> hi")
-    asked = held.join(several.select("anchor"), "anchor").groupBy(F.col("holder").alias("doc")).agg(
-        F.collect_list("content").alias("asked"))
+    several = _stored(held.groupBy("anchor").agg(F.min("content").alias("lo"), F.max("content").alias("hi")).where(
+        "lo <> hi").select("anchor"), "open-anchors")
+    asked = held.join(several, "anchor").groupBy(F.col("source").alias("doc")).agg(F.collect_list("content").alias("asked"))
     # Texts are shuffled and then hashed: they compress, and hashes do not.
-    windows = hashed(keyed.join(asked, "doc")).mapInArrow(
-        releasing(_open_windows), "doc long, text_hash long, start long, window long").checkpoint()
-    earliest = windows.groupBy("window").agg(F.min("doc").alias("holder"), F.max("doc").alias("last")).where("holder < last")
-    part = windows.join(earliest.select("window", "holder"), "window").where("holder < doc").select(
-        "doc", "text_hash", "start", (F.col("start") + WINDOW).alias("end"))
+    windows = _stored(hashed(keyed.join(asked, "doc")).mapInArrow(
+        releasing(_open_windows), "doc long, text_hash long, start long, window long"), "open-windows")
+    earliest = _stored(windows.groupBy("window").agg(
+        F.min(F.struct("doc", "start")).alias("held"), F.max("doc").alias("last")).where("held.doc < last").select(
+        "window", F.col("held.doc").alias("source"), F.col("held.start").alias("at")), "reference-windows")
+    part = windows.join(earliest, "window").where("source < doc").select(
+        "doc", "text_hash", "start", (F.col("start") + WINDOW).alias("end"), "source", "at")
 
-    in_text = Window.partitionBy("doc", "text_hash").orderBy("start", "end")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
-    return full.unionByName(part).distinct().withColumn("fresh", fresh).withColumn(
-        "span", F.sum("fresh").over(in_text)).groupBy("doc", "text_hash", "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")).groupBy("doc", "text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # Rows that repeat both id and text bring the same pieces.
+    pieces = full.unionByName(part).groupBy("doc", "text_hash").agg(
+        F.collect_list(F.struct("start", "end", "source", "at")).alias("pieces"))
+    return pieces.mapInArrow(_parse, "doc long, text_hash long, "
+                             "factors array<struct<start: long, end: long, source: long, at: long>>")
 
 
 def _without(tokens: Column, spans: Column) -> Column:
-    """The words between ``spans``."""
+    """The words between ``spans``, which are in order and apart."""
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
     ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.size(tokens).cast("long")))
     between = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -161,12 +210,12 @@ def _without(tokens: Column, spans: Column) -> Column:
 def _edited(docs: DataFrame) -> DataFrame:
     """``row``, the whole row of ``docs``, with its new ``text``, and ``n_words`` and ``n_removed``."""
     rows = _keyed(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text"))
-    found = rows.drop("doc_id", "text").join(duplicate_spans(docs), ["doc", "text_hash"], "left").withColumns(
+    found = rows.drop("doc_id", "text").join(duplicate_factors(docs), ["doc", "text_hash"], "left").withColumns(
         {"text": F.col("row.text"), "words": words(F.col("row.text"))})
-    removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
+    removed = F.coalesce(F.aggregate("factors", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
                          F.lit(0).cast("long"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        F.array_join(_without(F.col("words"), F.col("spans")), " "))
+    text = F.when(F.col("factors").isNull(), F.col("text")).otherwise(
+        F.array_join(_without(F.col("words"), F.col("factors")), " "))
     return found.select("row", text.alias("text"), F.size("words").cast("long").alias("n_words"),
                         removed.alias("n_removed"))
 

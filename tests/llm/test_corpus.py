@@ -70,6 +70,30 @@ def test_removed_passages(spark, odd, none):
     assert substrings.repeat_report(none).count() == 0
 
 
+def test_factors_name_the_earlier_document_and_the_place_they_copy(spark):
+    first, second = prose(120, 30), prose(90, 31)
+    copied = " ".join([prose(7, 32), *first.split()[10:110], *second.split()[:70], prose(5, 33)])
+    found = substrings.duplicate_factors(frame(spark, [first, second, copied])).collect()
+    assert [(r.doc, [tuple(f) for f in r.factors]) for r in found] == [(2, [(7, 107, 0, 10), (107, 177, 1, 0)])]
+
+
+def test_removed_words_equal_a_search_of_every_window(spark):
+    rng = random.Random(3)
+    passages = [prose(rng.randint(40, 130), 40 + i) for i in range(12)]
+    texts = [" ".join(rng.choice(passages) if rng.random() < 0.6 else prose(rng.randint(1, 60), 100 * i + j) for j in range(6))
+             for i in range(60)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        tokens = text.split()
+        windows = [tuple(tokens[a:a + 50]) for a in range(len(tokens) - 49)]
+        gone = {a + k for a, w in enumerate(windows) if w in seen for k in range(50)}
+        kept = " ".join(w for a, w in enumerate(tokens) if a not in gone)
+        want[i] = len(gone), hashlib.sha256(kept.encode()).hexdigest()
+        seen.update(windows)
+    got = substrings.repeat_report(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in got} == want
+
+
 def test_near_duplicates(spark, odd, none):
     base = prose(200, 8).split()
     near = base[:100] + ["changed"] + base[101:]
