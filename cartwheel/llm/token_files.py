@@ -92,12 +92,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, location: str, frame_byte
     """Encode every whole ``text`` of ``docs`` and write the ids in ascending ``doc_id`` order.
 
     Returns the stored list of frames. Null texts are empty and null ids come
-    first; rows with equal ids follow each other in text order. Every attempt
+    first; rows with equal ids follow each other in the order of their texts' hashes. Every attempt
     of a task writes a file of its own, and only the attempt that Spark accepts
     is listed, so a lost executor leaves the result right.
     """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions(
-        "doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = TaskContext.get().partitionId()
@@ -164,4 +164,6 @@ def read_documents(frames: DataFrame, wanted: tuple[int, int] | None = None, wit
                             out["ids"] = [p.astype(np.int32) for p in parts]
                         yield out if wanted is None else out[out["doc_id"].between(*wanted).fillna(False).astype(bool)]
 
-    return frames.select("path", "frame", "start").repartition("path", "frame").mapInPandas(read, fields)
+    # The list of frames is tiny beside their contents, so the number of tasks is set here.
+    tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frames.select("path", "frame", "start").repartition(tasks, "path", "frame").mapInPandas(read, fields)
