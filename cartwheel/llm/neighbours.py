@@ -95,23 +95,24 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 10, share: float = 0
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``, the Euclidean distance in double
     precision; ties go to the smaller id. Vectors that are null, zero, hold a
-    null or non-finite component, or differ in length from the first take no part, nor do
-    null ids. Rows that repeat an id and its vector count once, and a query
+    null or non-finite component, or lack the most frequent length (the smaller of
+    equally frequent ones) take no part, nor do null ids. Rows that repeat an id and its vector count once, and a query
     never finds its own id. Per query, at least ``candidates`` distinct vectors
     and ``share`` of them all are ranked; the codebooks are fitted on at most ``sample`` vectors.
     """
     shared_dir(vectors.sparkSession)
     usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<float>").alias("v"), queries.alias("asks"))
-    first = usable.agg(F.min(F.struct("vec_id", F.size("v").alias("n")))["n"]).first()[0] or 0
-    usable = usable.where(F.size("v") == first)
+    lengths = usable.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length = lengths["length"] if lengths else 0
+    usable = usable.where(F.size("v") == length)
     entries = _merge_equal(usable.select("vec_id", "v"), top + 1).checkpoint()
     n = entries.count()
     if n == 0:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     chosen = entries.select("v").orderBy(F.xxhash64("v")).limit(sample).toPandas()["v"]
-    points, half = np.stack(chosen.to_list()).astype(float), max(first // 2, 1)
+    points, half = np.stack(chosen.to_list()).astype(float), max(length // 2, 1)
     k = int(min(max_centroids, max(1, round(n**0.5))))
     books = codebook(points[:, :half], k), codebook(points[:, half:], k)
 
@@ -145,7 +146,9 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 10, share: float = 0
     spread = F.pmod(F.xxhash64("v"), F.lit(int(sizes.max()) // BLOCK + 1))
     blocked = lambda df, fields, name: df.groupBy("part", spread.alias("block")).agg(
         F.collect_list(F.struct(*fields)).alias(name)).drop("block")
-    asks = distinct.mapInPandas(probe, "part long, q long, v array<float>, cells array<long>")
+    # Few queries take long to place, so the number of tasks is set here.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asks = distinct.repartition(tasks, "q").mapInPandas(probe, "part long, q long, v array<float>, cells array<long>")
     meetings = blocked(asks, ["q", "v", "cells"], "queries").join(
         blocked(placed.withColumn("part", F.col("cell") % parts), ["v", "ids", "cell"], "entries"), "part")
 
