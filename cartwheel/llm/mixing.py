@@ -3,7 +3,9 @@
 Every document of a source gets its certain whole copies, and the rest of the
 source's target is drawn as a fixed-size sample: documents are ranked by the
 odds of a random draw divided by the odds of their inclusion, and the lowest
-ranks are taken until the words run out. Only built-in functions are used, and
+ranks are taken until the words run out. Within a source, the odds of inclusion
+grow with a document's size, so that long documents, which fill the target with
+fewer cuts between contexts, are preferred. Only built-in functions are used, and
 a source may hold any share of the rows: the cut in its ranking is found from
 a histogram, not by sorting the source in one task.
 """
@@ -26,11 +28,14 @@ def _draw(doc_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 0.5) / float(2**53)
 
 
-def _rank(doc_id: Column, seed: int, inclusion: Column) -> Column:
-    """Pareto rank, mapped from odds to (0, 1) so that it can be binned."""
+def _rank(doc_id: Column, seed: int, odds: Column, size: Column) -> Column:
+    """Pareto rank, mapped from odds to (0, 1] so that it can be binned.
+
+    ``odds`` are those of including a document of one word; an empty document comes last.
+    """
     u = _draw(doc_id, seed)
-    q = (u / (1 - u)) / (inclusion / (1 - inclusion))
-    return q / (1 + q)
+    drawn = u / (1 - u)
+    return drawn / (drawn + odds * size)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5,
@@ -43,12 +48,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     others by weight, until no target is above its limit.
     """
     shared_dir(sizes.sparkSession)
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")).checkpoint()
     position = dense_index(totals, "source", "_position")
     last = totals.where(F.col("source").isNotNull()).count()
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     weighted = totals.join(position, "source", "left").select(
-        "source", "source_size", (F.col("source_size") * float(max_copies)).alias("_limit"),
+        "source", "source_size", "mean_size", (F.col("source_size") * float(max_copies)).alias("_limit"),
         F.get(cycle, F.coalesce("_position", F.lit(last)) % len(weights)).alias("_weight")).checkpoint()
 
     wanted = total_share * (weighted.agg(F.sum("source_size")).first()[0] or 0)
@@ -63,7 +68,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
             break
         limited, level = n, (wanted - fixed) / free
     target = F.col("_limit") if free == 0 else F.least(F.col("_weight") * level, F.col("_limit"))
-    return weighted.select("source", "source_size", target.alias("target"))
+    return weighted.select("source", "source_size", "mean_size", target.alias("target"))
 
 
 def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65536) -> DataFrame:
@@ -77,12 +82,14 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(ratio + 1e-12).cast("int")).select(
         "*", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")).alias("_rest"),
-        F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), ratio - F.col("whole"))).alias("inclusion")).select(
-        source.alias("key"), "source_size", "target", "whole", "_rest", "inclusion").checkpoint()
+        F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), ratio - F.col("whole"))).alias("_share")).select(
+        source.alias("key"), "source_size", "target", "whole", "_rest",
+        # A document of mean size is included with the odds of the source's share.
+        (F.col("_share") / (1 - F.col("_share")) / F.greatest("mean_size", F.lit(1e-9))).alias("odds")).checkpoint()
 
     ranked = sized.select(source.alias("key"), "doc_id", "size").join(
-        sent_if_small(plan.select("key", "inclusion", "_rest")), "key").select(
-        "key", "size", "_rest", _rank(F.col("doc_id"), seed, F.col("inclusion")).alias("rank")).withColumn(
+        sent_if_small(plan.select("key", "odds", "_rest")), "key").select(
+        "key", "size", "_rest", _rank(F.col("doc_id"), seed, F.col("odds"), F.col("size")).alias("rank")).withColumn(
         "bin", F.floor(F.col("rank") * bins)).checkpoint()
 
     # At most `bins` rows of a source meet in this window, whatever its size.
@@ -102,7 +109,7 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
     # Without an edge the whole source fits; without a fit the cut lies just before the edge. A source whose whole
     # copies meet its target takes nothing more, empty documents included.
     cuts = plan.join(edge, "key", "left").join(fits, "key", "left").select(
-        "key", "source_size", "target", "whole", "inclusion", "_rest",
+        "key", "source_size", "target", "whole", "odds", "_rest",
         F.when(F.col("_rest") <= 0, 0.0).otherwise(F.coalesce(
             "last", F.when(F.col("edge").isNotNull(), F.col("edge") / float(bins)), F.lit(1.0))).alias("cut"),
         F.coalesce("taken", "before", F.lit(0)).alias("taken"), F.col("edge").isNotNull().alias("open")).checkpoint()
@@ -112,16 +119,16 @@ def plan_mix(sized: DataFrame, targets: DataFrame, seed: int = 7, bins: int = 65
         (F.col("rank") > F.col("cut")) & (F.abs(F.col("gap") - F.col("size")) < F.col("gap")))
     extra = left.groupBy("key").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank"))["rank"].alias("extra"))
     return cuts.join(extra, "key", "left").select(
-        "key", "source_size", "target", "whole", "inclusion", "cut", "extra").checkpoint()
+        "key", "source_size", "target", "whole", "odds", "cut", "extra").checkpoint()
 
 
 def copies(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each row."""
+    """``docs``, which have ``doc_id``, ``source`` and ``size``, with ``source_size``, ``target`` and ``copies``, how often the mix takes each row."""
     keyed = docs.withColumn("_key", F.struct("source"))
-    rank = _rank(F.col("doc_id"), seed, F.col("_inclusion"))
+    rank = _rank(F.col("doc_id"), seed, F.col("_odds"), F.col("size"))
     settings = plan.select(F.col("key").alias("_key"), F.col("source_size").alias("_source_size"),
                            F.col("target").alias("_target"), F.col("whole").alias("_whole"),
-                           F.col("inclusion").alias("_inclusion"), F.col("cut").alias("_cut"),
+                           F.col("odds").alias("_odds"), F.col("cut").alias("_cut"),
                            F.col("extra").alias("_extra"))
     drawn = (rank <= F.col("_cut")) | F.coalesce(rank == F.col("_extra"), F.lit(False))
     return keyed.join(sent_if_small(settings), "_key").select(
@@ -154,6 +161,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     """The mixed corpus: the rows of ``docs``, repeated or left out as the mix takes them."""
     sized = mix_sizes(docs)
     plan = plan_mix(sized, source_targets(sized, weights, total_share, max_copies), seed)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", "source")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", "source",
+                       word_count(F.col("text")).alias("size"))
     taken = copies(rows, plan, seed).where(F.col("_copies") > 0)
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")

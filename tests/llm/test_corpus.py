@@ -179,6 +179,14 @@ def test_mix_meets_targets(spark, none):
     assert mixing.mix_report(none).count() == 0
 
 
+def test_mix_prefers_long_documents(spark):
+    # Weights 3 and 1 over as many words as there are: the second source gives half of its words.
+    texts = [prose((10, 90)[i // 2 % 2], i) for i in range(800)]
+    rows = mixing.mix_report(frame(spark, texts, None, ["a", "b"] * 400), total_share=1.0).toPandas()
+    share = rows[rows.target < rows.source_size].groupby("size").copies.mean()
+    assert 0 < share[10] < 0.5 * share[90] < 0.5
+
+
 def test_archive_round_trip(spark, scratch):
     page = "<p>" + "x" * 200
     pages = spark.createDataFrame([(3, "u", page), (1, None, page), (2, "v\nw", "é"), (4, "u", "é"), (5, "u", None)],
@@ -189,6 +197,11 @@ def test_archive_round_trip(spark, scratch):
                    4: ("response", None, 2), 5: ("response", None, 0)}
     records = {r.page_id: bytes(r.record) for r in archive.restore(spark, f"{scratch}/w").collect()}
     assert records[1].endswith(b"\r\n\r\n" + page.encode() + b"\r\n\r\n") and b"Refers-To: <urn:page:1>" in records[3]
+    assert all(r.count(b"\r\nWARC-Date: 20") == 1 for r in records.values())
+    assert {r.page_id: bytes(r.payload).decode() for r in archive.restore(spark, f"{scratch}/w").collect()} == {
+        r.page_id: r.html or "" for r in pages.collect()}
+    archive.write_archive(pages.limit(0), f"{scratch}/none")
+    assert archive.read_index(spark, f"{scratch}/none").count() == 0
 
 
 def test_toxicity_generalises_to_misspellings(spark, odd):
@@ -234,6 +247,14 @@ def test_neighbours_are_exact_when_all_cells_are_visited(spark):
         assert found.sort_values("rank").vec_id.tolist() == want
 
 
+def test_one_short_vector_leaves_the_others_in_place(spark):
+    rows = [(0, [1.0]), *((i, [float(i), 1.0]) for i in range(1, 30))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 10 == 0, top=2).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(10, 9), (10, 11), (20, 19), (20, 21)]
+    assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd, scratch):
     spark.createDataFrame([(3, 0), (4, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs = odd
