@@ -10,9 +10,7 @@ begins, so it never sees the outcome it predicts:
   on recency, frequency, spend and recent spend, trained one window back,
   applied at the last sale;
 * ``revenue_forecast``: linear regression of daily revenue on trend and
-  weekday over the gap-free daily series, extended 30 days;
-* ``product_recommendations``: implicit-feedback ALS on line counts, keeping
-  the ten best products a customer has not bought.
+  weekday over the gap-free daily series, extended 30 days.
 """
 
 from __future__ import annotations
@@ -21,15 +19,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import day_of
 from cartwheel.operators.analytics import _daily_series
 from cartwheel.operators.kpis import fixed, revenue_sum
-from cartwheel.operators.ordered import dense_index
 
 CHURN_FEATURES = ["recency", "frequency", "log_spend", "tenure", "recent_orders", "log_recent_spend"]
 VALUE_FEATURES = ["recency", "frequency", "spend", "tenure", "recent_orders", "recent_spend"]
@@ -134,39 +130,3 @@ def revenue_forecast(sales: DataFrame, days: int = 30) -> DataFrame:
     model = Pipeline(stages=stages).fit(shaped(series))
     return model.transform(shaped(future)).select(
         "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"))
-
-
-def product_recommendations(sales: DataFrame, n: int = 10, rank: int = 10, seed: int = 7,
-                            heavy_quantile: float = 0.99) -> DataFrame:
-    """The ``n`` best-scored products each buying customer has not bought, ranked 1..n.
-
-    A customer who bought b products needs the top n + b products to keep n
-    new ones. Customers are split at the ``heavy_quantile`` of b: the light
-    ones are asked for n + (their largest b), the few heavy ones, in a second
-    request, for n + (the largest b of all). Both requests are exact, and one
-    heavy account does not widen the request for everyone else.
-    """
-    bought = sales.where(F.col("products_id").isNotNull()).groupBy("customer_id", "products_id").agg(
-        F.count(F.lit(1)).cast("float").alias("lines"))
-    users = dense_index(bought, "customer_id", "user")
-    items = dense_index(bought, "products_id", "item")
-    ratings = bought.join(users, "customer_id").join(items, "products_id").select("user", "item", "lines")
-    ratings = fixed(ratings)
-    als = ALS(userCol="user", itemCol="item", ratingCol="lines", implicitPrefs=True, rank=rank, maxIter=10,
-              regParam=0.1, seed=seed, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    widths = fixed(ratings.groupBy("user").agg(F.count(F.lit(1)).alias("width")))
-    cut = widths.approxQuantile("width", [heavy_quantile], 0.001)[0] if widths.take(1) else 0
-    light_max = widths.where(F.col("width") <= cut).agg(F.max("width")).first()[0] or 0
-    all_max = widths.agg(F.max("width")).first()[0] or 0
-    recs = model.recommendForUserSubset(widths.where(F.col("width") <= cut).select("user"), n + int(light_max))
-    if all_max > cut:
-        heavy = widths.where(F.col("width") > cut).select("user")
-        recs = recs.unionByName(model.recommendForUserSubset(heavy, n + int(all_max)))
-    flat = recs.select("user", F.explode("recommendations").alias("rec")).select(
-        "user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-    fresh = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return top.join(users, "user").join(items, "item").select(
-        "customer_id", F.col("rank").cast("int"), "products_id", F.col("score").cast("double"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import mining, models
+from cartwheel.operators import mining, models, recommend
 from cartwheel.plans.reports import sales_lines
 
 
@@ -37,4 +37,4 @@ def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_recommendations(sales_lines(spark, root))
+    return recommend.product_recommendations(sales_lines(spark, root))
