@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import month_of, money_or_zero, quarter_of, ratio
 from cartwheel.operators.calendar import period_calendar
 from cartwheel.operators.marts import SALE_MONTH, SALES_COLUMNS, sales_sql
-from cartwheel.operators.ordered import count_before, running_total
+from cartwheel.operators.ordered import counts_before, running_total
 from cartwheel.sources.storage import shared_dir
 
 
@@ -314,9 +314,8 @@ def rfm_segments(sales: DataFrame) -> DataFrame:
     ref = per.agg(F.date_add(F.max("_last"), 1)).scalar()
     n = per.agg(F.count(F.lit(1))).scalar()
     per = per.select("customer_id", F.datediff(ref, "_last").alias("recency_days"), "frequency", "monetary")
-    ranked = count_before(per, "frequency", "_f_below")
-    ranked = count_before(ranked, "monetary", "_m_below")
-    ranked = count_before(ranked, "recency_days", "_r_above", descending=True)
+    ranked = counts_before(per, {
+        "_f_below": F.col("frequency"), "_m_below": F.col("monetary"), "_r_above": -F.col("recency_days")})
 
     def score(c: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / n)).cast("int")

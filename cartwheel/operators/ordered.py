@@ -57,19 +57,29 @@ def running_total(df: DataFrame, order_by: list[Column], value: str, out: str,
     )
 
 
-def count_before(df: DataFrame, value: str, out: str, descending: bool = False,
-                 slices: int | None = None) -> DataFrame:
-    """Add ``out``: how many rows have a strictly smaller ``value``
-    (strictly larger with ``descending``). Rows with equal values share a count.
+def counts_before(df: DataFrame, values: dict[str, Column], slices: int | None = None) -> DataFrame:
+    """Add columns that count how many rows have a strictly smaller number, with one ordering for all of them.
 
-    Null values compare with nothing: they are not counted for other rows,
-    and a row with a null value gets 0.
+    ``values`` maps each new column to the number it ranks, with at most two
+    decimals; negate a number to count the strictly larger ones. Equal numbers
+    share a count. Nulls compare with nothing: they are not counted for other
+    rows, and a row with a null gets 0.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    cumulative = running_total(counts, [key], "_n", "_upto", slices)
-    ranks = cumulative.select(value, (F.col("_upto") - F.col("_n")).alias(out))
-    return df.join(ranks, value, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    number = {out: value.cast("decimal(38,2)") for out, value in values.items()}
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(out).alias("_column"), value.alias("_value")) for out, value in number.items()])).alias("_v"))
+    counts = stacked.select("_v.*").where(F.col("_value").isNotNull()).groupBy("_column", "_value").agg(
+        F.count(F.lit(1)).alias("_n"))
+    upto = running_total(counts, [F.col("_column").asc(), F.col("_value").asc()], "_n", "_upto", slices)
+    below = upto.select("_column", "_value", (F.col("_upto") - F.col("_n")).alias("_below"))
+    # One row per ranked column: how many values of other columns come before its own.
+    starts = below.groupBy("_column").agg(F.min("_below").alias("_start"))
+    ranks = below.join(F.broadcast(starts), "_column")
+    for out, value in number.items():
+        mine = ranks.where(F.col("_column") == out).select(
+            F.col("_value").alias("_key"), (F.col("_below") - F.col("_start")).alias(out))
+        df = df.join(mine, value == F.col("_key"), "left").drop("_key").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    return df
 
 
 def dense_index(df: DataFrame, key: str, out: str, slices: int | None = None) -> DataFrame:

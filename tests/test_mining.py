@@ -185,7 +185,7 @@ def test_heavy_products_bounds(spark, sf_small):
 
 @pytest.mark.parametrize("slices", [1, 3, 8])
 def test_running_helpers_match_brute_force(spark, slices):
-    from cartwheel.operators.ordered import consecutive_gaps, count_before, running_total
+    from cartwheel.operators.ordered import consecutive_gaps, counts_before, running_total
     import datetime as dt
     rows = [(f"k{i % 5}", i, (i * 37) % 11 if i % 7 else None) for i in range(60)]
     df = spark.createDataFrame(rows, "g string, i int, v int")
@@ -195,9 +195,11 @@ def test_running_helpers_match_brute_force(spark, slices):
         acc = v if acc is None and v is not None else (acc + v if v is not None else acc)
         want[i] = acc
     assert got == want
-    ranks = {r.i: r.below for r in count_before(df, "v", "below", slices=slices).collect()}
+    ranks = {r.i: r for r in counts_before(df, {"below": F.col("v"), "above": -F.col("v")}, slices).collect()}
     vals = [r[2] for r in rows if r[2] is not None]
-    assert all(ranks[i] == (sum(x < v for x in vals) if v is not None else 0) for _, i, v in rows)
+    assert len(ranks) == len(rows)
+    assert all(ranks[i].below == (sum(x < v for x in vals) if v is not None else 0) for _, i, v in rows)
+    assert all(ranks[i].above == (sum(x > v for x in vals) if v is not None else 0) for _, i, v in rows)
     base = dt.datetime(2025, 1, 1)
     ts = spark.createDataFrame([(f"c{i % 3}", base + dt.timedelta(hours=i * i)) for i in range(40)],
                                "c string, t timestamp_ntz")
