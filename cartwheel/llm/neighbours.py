@@ -149,7 +149,9 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 10, share: float = 0
     # Few queries take long to place, so the number of tasks is set here.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asks = distinct.repartition(tasks, "q").mapInPandas(probe, "part long, q long, v array<float>, cells array<long>")
-    meetings = blocked(asks, ["q", "v", "cells"], "queries").join(
+    # Every query has a copy in each part that it visits. Spark takes these rows of arrays for small ones, and would
+    # gather them all on the driver to broadcast them.
+    meetings = blocked(asks, ["q", "v", "cells"], "queries").hint("merge").join(
         blocked(placed.withColumn("part", F.col("cell") % parts), ["v", "ids", "cell"], "entries"), "part")
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import random
 import zlib
 
@@ -255,6 +257,15 @@ def test_one_short_vector_leaves_the_others_in_place(spark):
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_meet_entries_without_a_broadcast(spark):
+    rows = [(i, [float(i % 7), float(i)]) for i in range(1, 50)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 10 == 0, top=2)
+    assert len(found.collect()) == 8
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()  # as it ran, after Spark has measured sizes
+    assert "SortMergeJoin [part" in plan.getvalue() and "HashJoin [part" not in plan.getvalue()
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd, scratch):
     spark.createDataFrame([(3, 0), (4, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs = odd
