@@ -37,6 +37,11 @@ def arrive(spark, landing, index):
     return dest
 
 
+def table_versions(root, *names):
+    """How often a full table was written below each folder."""
+    return [len(glob.glob(f"{root}/{name}/attempts/*/table")) for name in names]
+
+
 @pytest.fixture()
 def setup(spark, tmp_path):
     customers = spark.createDataFrame([("c1", "Ana", None, None, None, None, None)], CUSTOMERS.schema)
@@ -209,3 +214,12 @@ def test_an_order_line_may_refer_to_an_empty_key(spark):
     order = spark.createDataFrame([("f", 2, "o1", "", "2026-01-01 10:00:00", "paid", "pix")], ORDERS.landing_schema)
     customers = {"customer_id": spark.createDataFrame([("",)], "k string")}
     assert plan_load(spark.createDataFrame([], ORDERS.schema), order, ORDERS, customers).table.count() == 0
+
+
+def test_hourly_counts_take_all_waiting_files_at_once(spark, setup):
+    _, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    running.hourly_orders(spark, landing, f"{root}/c", f"{root}/hours", lateness="1 hour").awaitTermination()
+    assert table_versions(root, "hours")[0] <= 2  # one for the files, one for the hours that they close
+    assert {r.hour_start.hour: r.orders for r in running.closed_hours(spark, f"{root}/hours").collect()} == {10: 1, 11: 1}
