@@ -216,6 +216,15 @@ def test_an_order_line_may_refer_to_an_empty_key(spark):
     assert plan_load(spark.createDataFrame([], ORDERS.schema), order, ORDERS, customers).table.count() == 0
 
 
+def test_day_counts_take_all_waiting_files_at_once(spark, setup):
+    _, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    running.orders_per_day(spark, landing, f"{root}/c", f"{root}/days").awaitTermination()
+    assert table_versions(root, "days") == [1]
+    assert {r.day.day: r.orders for r in running.day_counts(spark, f"{root}/days").collect()} == {1: 2, 2: 2}
+
+
 def test_hourly_counts_take_all_waiting_files_at_once(spark, setup):
     _, _, landing, root = setup
     for i in range(3):
