@@ -216,6 +216,16 @@ def test_an_order_line_may_refer_to_an_empty_key(spark):
     assert plan_load(spark.createDataFrame([], ORDERS.schema), order, ORDERS, customers).table.count() == 0
 
 
+def test_latest_status_takes_all_waiting_files_at_once(spark, setup):
+    _, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    running.status_latest(spark, landing, f"{root}/c", f"{root}/status").awaitTermination()
+    assert table_versions(root, "status") == [1]
+    assert {r.order_id: r.status for r in running.latest_status(spark, f"{root}/status").collect()} == {
+        "o1": "refunded", "o2": "paid", "o3": "paid", "o4": "paid"}
+
+
 def test_day_counts_take_all_waiting_files_at_once(spark, setup):
     _, _, landing, root = setup
     for i in range(3):
