@@ -242,3 +242,16 @@ def test_hourly_counts_take_all_waiting_files_at_once(spark, setup):
     running.hourly_orders(spark, landing, f"{root}/c", f"{root}/hours", lateness="1 hour").awaitTermination()
     assert table_versions(root, "hours")[0] <= 2  # one for the files, one for the hours that they close
     assert {r.hour_start.hour: r.orders for r in running.closed_hours(spark, f"{root}/hours").collect()} == {10: 1, 11: 1}
+
+
+def test_every_file_makes_a_version_but_a_batch_writes_one_table(spark, setup):
+    customers, stored, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    run_ingest(spark, customers, stored, landing, root).awaitTermination()
+    table = ingest.versioned_target(spark, "orders", f"{root}/target", stored)
+    assert [c.files for c in table.commits()] == [(f[0][0],) for f in FILES]
+    assert table_versions(root, "target") == [1]
+    after = [{r.order_id: r.status for r in ingest.table_at(table, ORDERS, v).collect()} for v in table.versions()]
+    first = {"o0": "paid", "o1": "paid", "o2": "pending"}
+    assert after == [first, first, {"o0": "paid", "o1": "paid", "o2": "paid", "o4": "paid"}]
