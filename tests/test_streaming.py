@@ -255,3 +255,19 @@ def test_every_file_makes_a_version_but_a_batch_writes_one_table(spark, setup):
     after = [{r.order_id: r.status for r in ingest.table_at(table, ORDERS, v).collect()} for v in table.versions()]
     first = {"o0": "paid", "o1": "paid", "o2": "pending"}
     assert after == [first, first, {"o0": "paid", "o1": "paid", "o2": "paid", "o4": "paid"}]
+
+
+def test_order_lines_of_many_files_are_written_in_one_table(spark, tmp_path):
+    # Made-up lines: the third file changes the first one's line.
+    rows = [(f"{n}.csv", 2, key, "o1", "p1", str(n), "1.00", "0") for n, key in ((1, "i1"), (2, "i2"), (3, "i1"))]
+    for row in rows:
+        spark.createDataFrame([row], ORDER_ITEMS.landing_schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    stored = str(tmp_path / "stored")
+    spark.createDataFrame([], ORDER_ITEMS.schema).write.parquet(stored)
+    parents = {"orders": lambda: spark.createDataFrame([("o1",)], "order_id string"),
+               "products": lambda: spark.createDataFrame([("p1",)], "products_id string")}
+    ingest.start_ingest(spark, "order_items", str(tmp_path / "landing"), str(tmp_path / "c"), str(tmp_path / "lines"), stored,
+                        parents).awaitTermination()
+    assert table_versions(tmp_path, "lines") == [1]
+    got = ingest.current_table(spark, "order_items", str(tmp_path / "lines"), stored).collect()
+    assert {r.order_item_id: r.quantity for r in got} == {"i1": 3, "i2": 2}
