@@ -1,9 +1,9 @@
 """Routing invalid raw lines to quarantine as files arrive.
 
-Each micro-batch (one file) is validated against the parent tables as they
-stand and its invalid lines are committed as version ``<batch id>`` of a
-versioned table with the file's name; a replayed batch or file is found there
-and writes nothing, so the quarantine never holds a line twice.
+Each micro-batch is validated against the parent tables as they stand. Its
+invalid lines are appended to a versioned table, with a version for each file
+that names it; a replayed batch or file is found there and writes nothing, so
+the quarantine never holds a line twice.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ def start_quarantine(spark: SparkSession, table: str, landing_dir: str, checkpoi
     store = VersionedTable(spark, target)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if store.committed(batch_version(batch_id)) is not None:
-            return
         files = store.unapplied(batch)
         if not files:
             return
         batch = batch.where(F.col("file_name").isin(files))
         parents = {col: parent_tables[p]().select(SPECS[p].key) for col, p in spec.parents.items()}
         bad = violations(validate(batch, spec, parents), table).select(*QUARANTINE_COLUMNS)
-        store.write(batch_version(batch_id), bad, files)
+        attempt = store.new_attempt(batch_version(len(store.versions())))
+        bad.write.mode("errorifexists").parquet(f"{attempt}/table")
+        store.commit_files(attempt, files, last_change=files[-1])
 
     writer = read_arrivals(spark, spec, landing_dir).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)

@@ -12,6 +12,7 @@ import pytest
 
 from cartwheel.operators.load import plan_load
 from cartwheel.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartwheel.sources.versions import VersionedTable
 from cartwheel.streaming import ingest, quarantine, running
 from cartwheel.streaming.revenue import DailyRevenueKeeper
 
@@ -271,3 +272,14 @@ def test_order_lines_of_many_files_are_written_in_one_table(spark, tmp_path):
     assert table_versions(tmp_path, "lines") == [1]
     got = ingest.current_table(spark, "order_items", str(tmp_path / "lines"), stored).collect()
     assert {r.order_item_id: r.quantity for r in got} == {"i1": 3, "i2": 2}
+
+
+def test_quarantine_names_every_file_of_a_batch(spark, setup):
+    customers, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    quarantine.start_quarantine(spark, "orders", landing, f"{root}/ckpt", f"{root}/bad",
+                                {"customers": lambda: customers}).awaitTermination()
+    assert [c.files for c in VersionedTable(spark, f"{root}/bad").commits()] == [(f[0][0],) for f in FILES]
+    assert table_versions(root, "bad") == [1]
+    assert [(r.line_no, r.value) for r in quarantine.quarantined(spark, f"{root}/bad").collect()] == [(2, "ontem")]
