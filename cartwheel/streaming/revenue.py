@@ -1,36 +1,71 @@
 """Daily revenue kept current while raw files are applied.
 
-After each applied file the keeper finds the order days the file can change
-and recomputes only those days from the current tables:
-
-* order files: the old and new days of the orders in the file;
-* order-line files: the days of the orders the lines belong to, before and
-  after the change;
-* customer or product files: the days of orders whose customer, or of lines
-  whose product, is new (a new parent can turn a dangling line into a sales
-  line; no customer or product field enters revenue).
-
-A file that changes no day writes no version.
-
-The daily table is versioned; its versions are numbered in the order
-in which files of any table are applied, name the table and batch id, and are committed before the file's own batch commits, so a
-replayed batch finds it and writes nothing. A recomputed day replaces its
-row, and a day left without sales lines loses it.
+A file changes revenue by the sales lines that it ends and the ones that it
+begins: a stored row counts until the first file that sets its key, and a
+file's row until the next file that does. So one join of the rows that a batch
+of files touches, before and after each file, gives what every file adds to
+each order day, whichever of the four tables the files belong to.
+
+The table keeps per day the number of sales lines, of lines with a value, and
+their revenue; a day left without sales lines loses its row. Its versions also
+hold the days that each file changed, as they stood after that file. They are
+numbered in the order in which files are applied, name the table and the number
+of its version, and are committed before the files themselves, so a replayed
+batch finds its version and writes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DecimalType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import day_of
-from cartwheel.operators import marts
+from cartwheel.functions.columns import day_of, line_value
 from cartwheel.operators.kpis import fixed
+from cartwheel.schemas import SPECS, TableSpec
 from cartwheel.sources.versions import VersionedTable
 
-DAILY = StructType([StructField("day", DateType()), StructField("revenue", DecimalType(38, 2))])
+SUMS = {"lines": "bigint", "valued": "bigint", "revenue": "decimal(38,2)"}
+UPDATES = "file_name string, day date, revenue decimal(38,2)"
+SPAN = ["from_file", "until_file"]
+NEEDED = {
+    "customers": ["customer_id"], "products": ["products_id"], "orders": ["order_id", "customer_id", "order_date"],
+    "order_items": ["order_id", "products_id", "quantity", "unit_price", "discount"],
+}
+
+
+def _spans(before: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every state of the rows that ``rows`` sets, with the files that begin and end it; null: before or after all."""
+    others = [c for c in spec.columns if c != spec.key]
+    arrived = rows.groupBy(spec.key, F.col("file_name").alias("from_file")).agg(
+        F.max_by(F.struct(*others), "line_no").alias("_row"))
+    in_order = Window.partitionBy(spec.key).orderBy("from_file")  # at most one row a file
+    begun = arrived.withColumn("until_file", F.lead("from_file").over(in_order)).select(
+        spec.key, *[F.col(f"_row.{c}").alias(c) for c in others], *SPAN)
+    first = arrived.groupBy(spec.key).agg(F.min("from_file").alias("until_file"))
+    ended = before.join(first, spec.key).withColumn("from_file", F.lit(None).cast("string"))
+    return begun.unionByName(ended.select(*begun.columns))
+
+
+def _sums(t: dict[str, DataFrame], spans: bool = False) -> DataFrame:
+    """``SUMS`` of the sales lines per ``file_name`` and ``day``; with ``spans``, what each file adds to them."""
+    part = {n: t[n].select(*columns, *[c for c in SPAN if c in t[n].columns]) for n, columns in NEEDED.items()}
+    sales = part["order_items"].join(part["products"], "products_id").join(
+        part["orders"].join(part["customers"], "customer_id"), "order_id")
+    at = lambda file, sign: F.struct(file.cast("string").alias("file_name"), F.lit(sign).alias("sign"))
+    changes = F.array(at(F.col("from_file"), 1), at(F.col("until_file"), -1)) if spans else F.array(at(F.lit(None), 1))
+    lines = sales.select(day_of("order_date").alias("day"), line_value().alias("value"), F.inline(changes))
+    if spans:
+        lines = lines.where(F.col("file_name").isNotNull())
+    return lines.groupBy("file_name", "day").agg(
+        F.sum("sign").alias("lines"), F.sum(F.when(F.col("value").isNotNull(), F.col("sign")).otherwise(0)).alias("valued"),
+        F.coalesce(F.sum(F.when(F.col("sign") > 0, F.col("value")).otherwise(-F.col("value"))), F.lit(0)).cast(
+            SUMS["revenue"]).alias("revenue"))
+
+
+def _revenue() -> F.Column:
+    return F.when(F.col("valued") > 0, F.col("revenue")).alias("revenue")
 
 
 class DailyRevenueKeeper:
@@ -44,55 +79,44 @@ class DailyRevenueKeeper:
     def __init__(self, spark: SparkSession, target: str, tables: dict[str, Callable[[], DataFrame]]):
         self.spark = spark
         self.tables = tables
-        self.daily = VersionedTable(spark, target, DAILY)
+        self.daily = VersionedTable(spark, target)
 
     def initialize(self) -> None:
         """Write the first version from the current tables, unless one exists."""
         if not self.daily.versions():
-            t = {n: f() for n, f in self.tables.items()}
-            sales = marts.sales_summary(t["orders"], t["customers"], t["order_items"], t["products"])
-            self.daily.write("0", marts.daily_revenue(sales))
+            self.daily.write("0", _sums({n: f() for n, f in self.tables.items()}).drop("file_name"))
 
     def current(self) -> DataFrame:
-        return self.daily.latest()
-
-    @staticmethod
-    def _affected_days(name: str, rows: DataFrame, before: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-        orders = t["orders"]
-        if name == "orders":
-            ids = rows.select("order_id")
-            old = before.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day"))
-            new = orders.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day"))
-            return old.unionByName(new).distinct()
-        if name == "order_items":
-            old_ids = before.join(rows.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
-            ids = rows.select("order_id").unionByName(old_ids).distinct()
-        elif name == "customers":
-            # Revenue reads no customer field, so only a new customer can change it.
-            new = rows.select("customer_id").join(before.select("customer_id"), "customer_id", "left_anti")
-            ids = orders.join(new, "customer_id", "left_semi").select("order_id")
-        else:
-            # Lines carry their own price, so only a new product can change revenue.
-            new = rows.select("products_id").join(before.select("products_id"), "products_id", "left_anti")
-            ids = t["order_items"].join(new, "products_id", "left_semi").select("order_id").distinct()
-        return orders.join(ids, "order_id", "left_semi").select(day_of("order_date").alias("day")).distinct()
+        return self.daily.latest().select("day", _revenue())
+
+    def updates(self) -> DataFrame:
+        """The days that each applied file changed, with their revenue after it; null if no sale has a value."""
+        return self.daily.parts("updates", UPDATES)
 
     def hook(self, name: str):
-        def on_applied(batch_id: int, rows: DataFrame, before: DataFrame, after: DataFrame) -> None:
+        def on_applied(number: int, rows: DataFrame, before: DataFrame, after: DataFrame) -> None:
+            """``rows`` without a ``file_name`` count as one file."""
             applied = self.daily.versions()
-            label = f"{name}-{batch_id:012d}"
+            label = f"{name}-{number:012d}"
             if any(v.endswith(f"-{label}") for v in applied):
                 return
+            if "file_name" not in rows.columns:
+                rows = rows.withColumns({"file_name": F.lit(""), "line_no": F.lit(0)})
             t = {n: f() for n, f in self.tables.items()}
-            t[name] = after
-            days = fixed(self._affected_days(name, rows, before, t))
-            if days.isEmpty():
+            t[name] = _spans(before, rows, SPECS[name])
+            changes = fixed(_sums(t, spans=True).where("lines != 0 OR valued != 0 OR revenue != 0"))
+            if changes.isEmpty():
                 return
-            orders = t["orders"].join(days, day_of("order_date").eqNullSafe(days["day"]), "left_semi")
-            sales = marts.sales_summary(orders, t["customers"], t["order_items"], t["products"])
-            fresh = marts.daily_revenue(sales)
-            base = self.daily.latest()
-            merged = base.join(days, base["day"].eqNullSafe(days["day"]), "left_anti").unionByName(fresh)
-            self.daily.write(f"1-{len(applied):012d}-{label}", merged)
+            base = self.daily.latest().withColumn("file_name", F.lit(None).cast("string"))
+            days = base.unionByName(changes)  # one row per day, and one per file that changed it
+            so_far = Window.partitionBy("day").orderBy(F.col("file_name").asc_nulls_first()).rowsBetween(
+                Window.unboundedPreceding, 0)
+            version = f"1-{len(applied):012d}-{label}"
+            attempt = self.daily.new_attempt(version)
+            days.withColumns({c: F.sum(c).over(so_far).cast(kind) for c, kind in SUMS.items()}).where(
+                F.col("file_name").isNotNull()).select("file_name", "day", _revenue()).write.parquet(f"{attempt}/updates")
+            days.groupBy("day").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in SUMS.items()]).where(
+                "lines > 0").write.parquet(f"{attempt}/table")
+            self.daily.commit(version, attempt)
 
         return on_applied

@@ -283,3 +283,25 @@ def test_quarantine_names_every_file_of_a_batch(spark, setup):
     assert [c.files for c in VersionedTable(spark, f"{root}/bad").commits()] == [(f[0][0],) for f in FILES]
     assert table_versions(root, "bad") == [1]
     assert [(r.line_no, r.value) for r in quarantine.quarantined(spark, f"{root}/bad").collect()] == [(2, "ontem")]
+
+
+def test_daily_revenue_after_each_file_of_one_batch(spark, tmp_path):
+    # Made-up files of one batch: the first doubles a sale, the second ends it, the third sells on the next day.
+    day, n = dt.datetime(2026, 1, 1), D("0.00")
+    orders = [("o1", "c1", day, "paid", "pix"), ("o2", "c1", day + dt.timedelta(1), "paid", "pix")]
+    now = {
+        "customers": spark.createDataFrame([("c1", "Ana", None, None, None, None, None)], CUSTOMERS.schema),
+        "products": spark.createDataFrame([("p1", None, "Lamp", "Home", None)], PRODUCTS.schema),
+        "orders": spark.createDataFrame(orders, ORDERS.schema),
+        "order_items": spark.createDataFrame([("i1", "o1", "p1", 1, D("10.00"), n)], ORDER_ITEMS.schema)}
+    keeper = DailyRevenueKeeper(spark, str(tmp_path / "daily"), {t: (lambda t=t: now[t]) for t in now})
+    keeper.initialize()
+    rows = spark.createDataFrame(
+        [("1.csv", 2, "i1", "o1", "p1", 2, D("10.00"), n), ("2.csv", 2, "i1", "o9", "p1", 2, D("10.00"), n),
+         ("3.csv", 2, "i2", "o2", "p1", 3, D("10.00"), n)],
+        "file_name string, line_no int, order_item_id string, order_id string, products_id string, quantity int, "
+        "unit_price decimal(18,2), discount decimal(18,2)")
+    keeper.hook("order_items")(0, rows, now["order_items"], rows)
+    assert sorted((r.file_name, r.day.day, r.revenue) for r in keeper.updates().collect()) == [
+        ("1.csv", 1, D("20.00")), ("2.csv", 1, None), ("3.csv", 2, D("30.00"))]
+    assert [(r.day.day, r.revenue) for r in keeper.current().collect()] == [(2, D("30.00"))]
