@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -73,6 +74,13 @@ def test_days_are_caught_up_in_order_and_after_a_stop(spark, tables, scratch):
     assert got == [(day[0], 6, 3, 1, 1, D("10.00")), (day[1], 4, 3, 2, 2, D("50.00")), (day[2], 3, 1, 2, 3, D("70.00"))]
 
 
+def test_a_long_catch_up_keeps_the_tables_of_its_last_days_alone(spark, tables, scratch):
+    stored, landing = tables
+    catch_up(spark, stored, landing, scratch)
+    for table in ("tables/orders", "waiting/orders", "marts/sales_summary", "marts/top_products"):
+        assert len(os.listdir(f"{scratch}/{table}/attempts")) == 1 < len(DAYS), table
+
+
 def test_valid_lines_equal_their_sql(spark, odd_dir):
     assert compare(warehouse.load_valid_lines(spark, odd_dir), warehouse.LOAD_VALID_LINES_SQL, odd_dir) is None
 
