@@ -236,12 +236,12 @@ def test_day_counts_take_all_waiting_files_at_once(spark, setup):
     assert {r.day.day: r.orders for r in running.day_counts(spark, f"{root}/days").collect()} == {1: 2, 2: 2}
 
 
-def test_hourly_counts_take_all_waiting_files_at_once(spark, setup):
+def test_hourly_counts_read_files_one_by_one(spark, setup):
     _, _, landing, root = setup
     for i in range(3):
         arrive(spark, landing, i)
     running.hourly_orders(spark, landing, f"{root}/c", f"{root}/hours", lateness="1 hour").awaitTermination()
-    assert table_versions(root, "hours")[0] <= 2  # one for the files, one for the hours that they close
+    assert table_versions(root, "hours")[0] >= 3
     assert {r.hour_start.hour: r.orders for r in running.closed_hours(spark, f"{root}/hours").collect()} == {10: 1, 11: 1}
 
 
