@@ -305,3 +305,17 @@ def test_daily_revenue_after_each_file_of_one_batch(spark, tmp_path):
     assert sorted((r.file_name, r.day.day, r.revenue) for r in keeper.updates().collect()) == [
         ("1.csv", 1, D("20.00")), ("2.csv", 1, None), ("3.csv", 2, D("30.00"))]
     assert [(r.day.day, r.revenue) for r in keeper.current().collect()] == [(2, D("30.00"))]
+
+
+def rows_kept(query):
+    """How many rows of state the stream has stored; a batch that is computed twice counts twice."""
+    return sum(step["numRowsUpdated"] for progress in query.recentProgress for step in progress["stateOperators"])
+
+
+def test_day_counts_compute_a_batch_once(spark, setup):
+    _, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    query = running.orders_per_day(spark, landing, f"{root}/c", f"{root}/days")
+    query.awaitTermination()
+    assert rows_kept(query) == 4 + 2  # orders by day, and days
