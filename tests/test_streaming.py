@@ -319,3 +319,12 @@ def test_day_counts_compute_a_batch_once(spark, setup):
     query = running.orders_per_day(spark, landing, f"{root}/c", f"{root}/days")
     query.awaitTermination()
     assert rows_kept(query) == 4 + 2  # orders by day, and days
+
+
+def test_latest_status_computes_a_batch_once(spark, setup):
+    _, _, landing, root = setup
+    for i in range(3):
+        arrive(spark, landing, i)
+    query = running.status_latest(spark, landing, f"{root}/c", f"{root}/status")
+    query.awaitTermination()
+    assert rows_kept(query) == 4  # one per order
